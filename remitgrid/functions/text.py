@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of cased letters, or a run of anything else. Title case capitalises the
-# first letter of each run of cased letters and lower-cases the rest of the run,
-# so "o'neil al-rajhi 1st" becomes "O'Neil Al-Rajhi 1St". Spark's initcap alone
-# only splits on white space and would give "O'neil Al-rajhi 1st".
-CASED_RUNS = (
-    r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-    r"|[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-)
+# A character that is not a cased letter (not lower, upper or title case).
+# Title case capitalises the first letter of each run of cased letters and
+# lower-cases the rest of the run, so "o'neil al-rajhi 1st" becomes
+# "O'Neil Al-Rajhi 1St". Spark's initcap alone only starts words after a space
+# and would give "O'neil Al-rajhi 1st".
+NOT_CASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 NOT_AVAILABLE = "Not Available"
 MISSING_CODE = "nan"
@@ -22,14 +20,14 @@ def title_case(c: Column | str) -> Column:
     """Title-case text run by run; nothing is trimmed and null stays null.
 
     Names are matched on their title-cased form, so this must agree with the
-    stored names letter for letter. Each run goes through ``initcap``, which
-    upper-cases the first character and lower-cases the rest.
+    stored names letter for letter. A space is put after every character that is
+    not a cased letter, so every run of letters starts a word for ``initcap``;
+    the inserted spaces (each one right after such a character) are then
+    removed. All three steps are plain expressions inside whole-stage codegen.
     """
     c = F.col(c) if isinstance(c, str) else c
-    runs = F.regexp_extract_all(c, F.lit(CASED_RUNS), 0)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
-    )
+    spaced = F.regexp_replace(c, f"({NOT_CASED})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"({NOT_CASED}) ", "$1")
 
 
 def scrub_utf8(c: Column | str) -> Column:

@@ -190,8 +190,9 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, bank_title) AS INTEGER) AS ra
 
 
 def _resolved_branches(spark: SparkSession, data_dir: str):
-    country, sheet, bank, branch = tables(spark, data_dir, "country", "branch_sheet", "bank", "bank_branch")
-    return branches.resolved_branch_sheet(sheet, country), bank, branch
+    s = store(spark, data_dir)
+    resolved = s.stage(branches.resolved_branch_sheet(s.read("branch_sheet"), s.read("country")))
+    return resolved, s.read("bank"), s.read("bank_branch")
 
 
 def unknown_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch documents of the sheets not yet stored, appended to ``branch_metadata``."""
     s = store(spark, data_dir)
-    resolved = branches.resolved_branch_sheet(s.read("branch_sheet"), s.read("country"))
+    resolved = s.stage(branches.resolved_branch_sheet(s.read("branch_sheet"), s.read("country")))
     docs = branches.load_branch_metadata(resolved, s.read("bank"), s.read("bank_branch"), s.read("branch_metadata"))
     return s.append("branch_metadata", docs)
 

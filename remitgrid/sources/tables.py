@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from remitgrid import schemas
+from remitgrid.operators.partitioning import spread
 
 STORE_DIR_CONF = "spark.remitgrid.store.dir"
 
+# Raw inputs whose rows each need parsing or title-casing; they are spread over
+# the cluster when read from too few files.
+FEED_TABLES = frozenset({"bank_sheet", "branch_sheet", "provider_response"})
+
 
 def store_root(spark: SparkSession) -> str:
     """Shared folder for appended batches and staging files.
@@ -82,7 +87,8 @@ class TableStore:
         """The table as it stands: base rows followed by appended batches."""
         df = self.base(name)
         extra = self.appended(name)
-        return df if extra is None else df.unionByName(extra)
+        df = df if extra is None else df.unionByName(extra)
+        return spread(df) if name in FEED_TABLES else df
 
     def append(self, name: str, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Append ``rows`` as one new batch and return the batch as written.
