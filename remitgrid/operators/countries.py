@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitgrid.operators.joins import bounded_broadcast
-
 
 def country_codes(country: DataFrame) -> DataFrame:
     """One row per three-letter code with the lowest id holding it.
@@ -23,22 +21,24 @@ def country_codes(country: DataFrame) -> DataFrame:
 def resolve_country(rows: DataFrame, country: DataFrame, code_col: str = "country_code") -> DataFrame:
     """Rows whose code names a country, with that country's id as ``country_id``.
 
-    The country side is a dimension of a few hundred rows at most, broadcast after
-    a size check, so the (possibly huge) feed side is never shuffled here.
+    The country side is one row per code (a few hundred at most). Spark's planner
+    broadcasts it by its measured size (file statistics, and run-time statistics
+    under adaptive execution), so the feed side is not shuffled for this join;
+    a country table above the broadcast threshold would get a shuffle join.
     """
-    codes = bounded_broadcast(country_codes(country).select("code", "country_id"))
+    codes = country_codes(country).select("code", "country_id")
     return rows.join(codes, rows[code_col] == codes["code"], "inner").drop("code")
 
 
 def unknown_country(rows: DataFrame, country: DataFrame, code_col: str = "country_code") -> DataFrame:
     """Rows whose code names no country exactly; loads skip and report them."""
-    codes = bounded_broadcast(country.select(F.col("three_char_code").alias("code")).distinct())
+    codes = country.select(F.col("three_char_code").alias("code")).distinct()
     return rows.join(codes, rows[code_col] == codes["code"], "left_anti")
 
 
 def country_by_code(codes: DataFrame, country: DataFrame, code_col: str = "country_code") -> DataFrame:
     """Each distinct code with its country id and name, null when it names none."""
-    lookup = bounded_broadcast(country_codes(country))
+    lookup = country_codes(country)
     distinct = codes.select(F.col(code_col).alias("country_code")).distinct()
     return distinct.join(lookup, distinct["country_code"] == lookup["code"], "left").select(
         "country_code", "country_id", F.col("country_name").alias("name")

@@ -51,10 +51,19 @@ def new_batch_id() -> str:
 class TableStore:
     """Reads tables as base plus appended batches and appends new batches."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, write_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        write_dir: str,
+        fed_tables: frozenset[str] = frozenset(),
+    ):
+        """``fed_tables`` are tables that start empty and grow only by appends here,
+        such as a feed that a stream lands batch by batch."""
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.write_dir = write_dir.rstrip("/")
+        self.fed_tables = fed_tables
 
     @classmethod
     def fresh(cls, spark: SparkSession, base_dir: str) -> "TableStore":
@@ -76,6 +85,8 @@ class TableStore:
     def base(self, name: str) -> DataFrame:
         """The table as delivered, without appended batches."""
         schema = self.schema(name)
+        if name in self.fed_tables:
+            return self.spark.createDataFrame([], schema)
         df = self._try_read(f"{self.base_dir}/{name}.parquet", schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
