@@ -207,3 +207,160 @@ SELECT m.payer_id, m.company_id, m.code, 'phone_number', m.phone_number, f.Phone
 FROM payer_metadata m JOIN {_PAYER_LIST_SQL} f ON f.PayeeCode = m.code
 WHERE m.phone_number IS DISTINCT FROM f.Phone1
 """
+
+
+# Per payee, the first exact CASH PICKUP POC of its counting response (parsed, StatusCode integer 0).
+_CHOSEN_POC_SQL = f"""
+(SELECT country_code, payee_code, response_id, poc, json_extract_string(poc, '$.ReceipientCurrencyISOCode') AS currency
+ FROM (SELECT c.country_code, c.payee_code, c.response_id,
+              list_filter(json_extract(r.body, '$.PointOfContactList[*]'),
+                          lambda x: json_extract_string(x, '$.DeliveryMethod') = 'CASH PICKUP')[1] AS poc
+       FROM {_COUNTING_POC_SQL} c JOIN provider_response r ON r.response_id = c.response_id
+       WHERE {_STATUS_OK_SQL.replace('body', 'r.body')}) t
+ WHERE poc IS NOT NULL)
+"""
+
+FIRST_CASH_PICKUP_SQL = f"SELECT country_code, payee_code, poc::VARCHAR AS poc, currency FROM {_CHOSEN_POC_SQL}"
+
+# Payer-list elements of countries whose payer-list responses all load (codes not resolved).
+_LOADABLE_LIST_SQL = f"""
+(SELECT * FROM {_PAYER_LIST_SQL} f WHERE f.country_code NOT IN (
+   SELECT country_code FROM provider_response WHERE endpoint = 'payerlist'
+     AND NOT (status = 200 AND json_valid(body) AND coalesce(json_type(body, '$.PayerList') = 'ARRAY', false))))
+"""
+
+PAYER_METADATA_FIELDS_SQL = f"""
+SELECT f.response_id, f.pos, f.PayeeCode AS code, f.AddressLine1 AS address, f.Phone1 AS phone_number,
+       c.currency AS receiving_currency, c.poc::VARCHAR AS data
+FROM {_LOADABLE_LIST_SQL} f JOIN {_CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
+"""
+
+CURRENCIES_BY_COUNTRY_SQL = f"""
+SELECT f.country_id, c.currency, count(DISTINCT f.PayeeCode) AS payees
+FROM {_FEED_SQL} f JOIN {_CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
+WHERE c.currency IS NOT NULL
+GROUP BY f.country_id, c.currency
+"""
+
+CASH_PICKUP_COUNTS_SQL = """
+SELECT response_id, payee_code, CAST(len(picks) AS INTEGER) AS count,
+       CAST(json_extract(picks[1], '$.PocId') AS BIGINT) AS first_poc_id
+FROM (SELECT response_id, payee_code,
+             list_filter(json_extract(body, '$.PointOfContactList[*]'),
+                         lambda x: json_extract_string(x, '$.DeliveryMethod') = 'CASH PICKUP') AS picks
+      FROM provider_response WHERE endpoint = 'poc' AND status = 200 AND json_valid(body)) t
+WHERE len(picks) > 0
+"""
+
+# Metadata candidates of feed elements against stored payers, minus those stored (parsed-JSON equal).
+UNSTORED_PAYER_METADATA_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT CAST(7 AS BIGINT) AS company_id, p.id AS payer_id, f.PayeeCode AS code, f.AddressLine1 AS address,
+         f.Phone1 AS phone_number, ch.currency AS receiving_currency, ch.poc::VARCHAR AS data
+  FROM {_FEED_SQL} f
+  JOIN payer p ON {title_sql('p.name')} IS NOT DISTINCT FROM f.title AND p.country_id = f.country_id
+  JOIN {_CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode)
+SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM payer_metadata m WHERE m.payer_id = c.payer_id AND m.company_id = c.company_id
+    AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = json(c.data)::VARCHAR)
+"""
+
+SYNC_PAYERS_SQL = f"""
+WITH lists AS (
+  SELECT country_code,
+         count(*) FILTER (WHERE NOT (status = 200 AND json_valid(body)
+                          AND coalesce(json_type(body, '$.PayerList') = 'ARRAY', false))) AS bad
+  FROM provider_response WHERE endpoint = 'payerlist' GROUP BY country_code),
+feed_payees AS (SELECT DISTINCT country_code, PayeeCode AS payee_code FROM {_PAYER_LIST_SQL}),
+poc_failed AS (
+  SELECT DISTINCT p.country_code FROM (
+    SELECT country_code, payee_code FROM provider_response WHERE endpoint = 'poc'
+    GROUP BY country_code, payee_code HAVING max(CASE WHEN status = 200 THEN 1 ELSE 0 END) = 0) p
+  JOIN feed_payees f ON f.country_code = p.country_code AND f.payee_code = p.payee_code),
+status AS (
+  SELECT l.country_code, cc.country_id,
+         CASE WHEN cc.country_id IS NULL THEN 'unknown'
+              WHEN l.bad > 0 OR l.country_code IN (SELECT country_code FROM poc_failed) THEN 'failed'
+              ELSE 'loaded' END AS status
+  FROM lists l LEFT JOIN {CC} cc ON l.country_code = cc.code),
+feed AS (
+  SELECT f.*, s.country_id, {title_sql('f.PayeeName')} AS title
+  FROM {_PAYER_LIST_SQL} f JOIN status s ON s.country_code = f.country_code WHERE s.status = 'loaded'),
+new_payers AS (
+  SELECT DISTINCT title AS name, country_id FROM feed
+  EXCEPT SELECT {title_sql('name')}, country_id FROM payer),
+all_payers AS (
+  SELECT CAST(id AS VARCHAR) AS payer_key, {title_sql('name')} AS title, country_id FROM payer
+  UNION ALL SELECT 'new:' || coalesce(name, '<null>'), name, country_id FROM new_payers),
+meta AS (
+  SELECT DISTINCT f.country_id, a.payer_key, f.PayeeCode, f.AddressLine1, f.Phone1, ch.currency, ch.poc::VARCHAR AS data
+  FROM feed f JOIN all_payers a ON a.title IS NOT DISTINCT FROM f.title AND a.country_id = f.country_id
+  JOIN {_CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode),
+new_meta AS (
+  SELECT * FROM meta WHERE NOT EXISTS (
+    SELECT 1 FROM payer_metadata m WHERE CAST(m.payer_id AS VARCHAR) = meta.payer_key AND m.company_id = 7
+      AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = json(meta.data)::VARCHAR))
+SELECT s.country_code, s.country_id, s.status,
+       (SELECT count(*) FROM {_PAYER_LIST_SQL} f WHERE f.country_code = s.country_code) AS feed_rows,
+       CASE WHEN s.status = 'loaded' THEN (SELECT count(*) FROM new_payers n WHERE n.country_id = s.country_id) ELSE 0 END AS new_payers,
+       CASE WHEN s.status = 'loaded' THEN (SELECT count(*) FROM new_meta n WHERE n.country_id = s.country_id) ELSE 0 END AS new_metadata
+FROM status s
+"""
+
+
+POC_LIST_ROWS_SQL = """
+WITH lists AS (
+  SELECT response_id, json_valid(body) AS parsed,
+         CASE WHEN json_valid(body) AND json_type(body, '$.StatusCode') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(body, '$.StatusCode') AS INTEGER) END AS status_code,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.PointOfContactList[*]') END AS lst
+  FROM provider_response WHERE endpoint = 'poc' AND status = 200),
+items AS (
+  SELECT response_id, CAST(g.i - 1 AS INTEGER) AS pos, status_code, lst[g.i] AS poc, parsed
+  FROM lists, LATERAL (SELECT unnest(generate_series(1, CAST(len(lst) AS BIGINT))) AS i) g
+  WHERE len(lst) > 0
+  UNION ALL
+  SELECT response_id, NULL, status_code, NULL, parsed FROM lists WHERE lst IS NULL OR len(lst) = 0)
+SELECT response_id, pos, status_code, json_extract_string(poc, '$.DeliveryMethod') AS delivery_method,
+       json_extract_string(poc, '$.ReceipientCurrencyISOCode') AS currency, poc::VARCHAR AS poc, parsed
+FROM items
+"""
+
+
+def poc_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed payees whose POC list was never fetched or never fetched successfully.
+
+    These are the payees a sync skips for want of a POC response; the fetch job
+    can retry exactly these keys.
+    """
+    (resp,) = tables(spark, data_dir, "provider_response")
+    payees = R.payer_feed(resp).select("country_code", F.col("PayeeCode").alias("payee_code")).distinct()
+    fetched = (
+        resp.where(F.col("endpoint") == R.POC)
+        .groupBy("country_code", "payee_code")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("status") == R.OK_STATUS).alias("ok"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    gaps = payees.join(fetched, ["country_code", "payee_code"], "left").where(F.coalesce("ok", F.lit(0)) == 0)
+    return gaps.select(
+        "country_code",
+        "payee_code",
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        F.when(F.col("attempts").isNull(), "never_fetched").otherwise("all_failed").alias("gap"),
+        "last_fetched_at",
+    )
+
+
+POC_FETCH_GAPS_SQL = f"""
+SELECT f.country_code, f.payee_code, coalesce(p.attempts, 0) AS attempts,
+       CASE WHEN p.attempts IS NULL THEN 'never_fetched' ELSE 'all_failed' END AS gap, p.last_fetched_at
+FROM (SELECT DISTINCT country_code, PayeeCode AS payee_code FROM {_LOADABLE_LIST_SQL}) f
+LEFT JOIN (SELECT country_code, payee_code, count(*) AS attempts,
+                  count(*) FILTER (WHERE status = 200) AS ok, max(fetched_at) AS last_fetched_at
+           FROM provider_response WHERE endpoint = 'poc' GROUP BY country_code, payee_code) p
+  ON p.country_code = f.country_code AND p.payee_code IS NOT DISTINCT FROM f.payee_code
+WHERE coalesce(p.ok, 0) = 0
+"""

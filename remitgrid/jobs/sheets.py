@@ -360,3 +360,78 @@ def load_banks_and_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     country, sheet, bank, meta = tables(spark, data_dir, "country", "bank_sheet", "bank", "bank_metadata")
     return banks.load_audit(sheet, country, bank, meta)
+
+
+_BANK_DOC_SQL = """json_object('BankName', coalesce(r.title, 'nan'), 'BankCode', coalesce(r.bank_code, 'nan'),
+  'PayeeCode', 'TRG', 'SubPayeeAgencyName', 'Agency Name', 'pocID', '',
+  'DestinationCountryISOCode', r.country_code)::VARCHAR"""
+
+BANK_LOAD_AUDIT_SQL = f"""
+WITH r AS {_RESOLVED_BANKS_SQL},
+new_banks AS (SELECT DISTINCT title AS name, country_id FROM r EXCEPT SELECT name, country_id FROM bank),
+all_banks AS (
+  SELECT CAST(id AS VARCHAR) AS bank_key, id AS bank_id, name, country_id, false AS is_new FROM bank
+  UNION ALL SELECT 'new:' || coalesce(name, '<null>'), NULL, name, country_id, true FROM new_banks),
+matched AS (
+  SELECT r.*, a.bank_key, a.bank_id, a.is_new FROM r
+  JOIN all_banks a ON a.name IS NOT DISTINCT FROM r.title AND a.country_id = r.country_id),
+docs AS (SELECT DISTINCT country_id, {_BANK_DOC_SQL} AS data, bank_key, bank_id, is_new, company_id FROM matched r),
+flagged AS (
+  SELECT d.*, EXISTS (SELECT 1 FROM bank_metadata m WHERE m.bank_id = d.bank_id AND m.company_id = d.company_id
+    AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = d.data) AS stored
+  FROM docs d)
+SELECT c.country_id,
+  (SELECT count(*) FROM r WHERE r.country_id = c.country_id) AS sheet_rows,
+  (SELECT count(*) FROM bank b WHERE b.country_id = c.country_id) AS stored_banks,
+  (SELECT count(*) FROM new_banks n WHERE n.country_id = c.country_id) AS new_banks,
+  (SELECT count(*) FROM matched m WHERE m.country_id = c.country_id) AS matched_rows,
+  (SELECT count(*) FROM flagged f WHERE f.country_id = c.country_id) AS candidate_docs,
+  (SELECT count(*) FROM flagged f WHERE f.country_id = c.country_id AND (f.is_new OR NOT f.stored)) AS new_docs
+FROM (SELECT DISTINCT country_id FROM r) c
+"""
+
+BANKS_AND_BRANCHES_SQL = f"""
+WITH rb AS {_RESOLVED_BANKS_SQL},
+new_banks AS (SELECT DISTINCT title AS name, country_id FROM rb EXCEPT SELECT name, country_id FROM bank),
+all_banks AS (
+  SELECT CAST(id AS VARCHAR) AS bank_key, id AS bank_id, name, country_id FROM bank
+  UNION ALL SELECT 'new:' || coalesce(name, '<null>'), NULL, name, country_id FROM new_banks),
+cand AS (
+  SELECT DISTINCT coalesce(r.name_title, 'Not Available') AS name, a.bank_key, a.bank_id, a.name AS bank_name, a.country_id
+  FROM {_RESOLVED_BRANCHES_SQL} r JOIN all_banks a ON a.name = r.bank_title AND a.country_id = r.country_id)
+SELECT name, bank_name, country_id, 'D' AS payment_type_code FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM bank_branch s WHERE s.name = cand.name AND s.bank_id = cand.bank_id
+                  AND s.payment_type_code = 'D')
+"""
+
+
+def rejected_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sheet rows the bank and branch loads would reject, per source, reason and code.
+
+    Unknown country codes are rejected by both loads; branch rows whose bank
+    name matches no stored bank of their country are rejected by the branch load.
+    """
+    s = store(spark, data_dir)
+    country, bank_sheet, branch_sheet, bank = (
+        s.read("country"), s.read("bank_sheet"), s.read("branch_sheet"), s.read("bank")
+    )
+    resolved = branches.resolved_branch_sheet(branch_sheet, country)
+    bank_rejects = countries.unknown_country(bank_sheet, country).select(
+        F.lit("bank_sheet").alias("source"), "row_no", "country_code", F.lit("unknown_country").alias("reason")
+    )
+    rejects = bank_rejects.unionByName(branches.branch_rejects(branch_sheet, country, resolved, bank))
+    return rejects.groupBy("source", "reason", "country_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
+REJECTED_ROWS_SUMMARY_SQL = f"""
+SELECT source, reason, country_code, count(*) AS rows FROM (
+  SELECT 'bank_sheet' AS source, 'unknown_country' AS reason, country_code FROM bank_sheet
+  WHERE country_code NOT IN (SELECT three_char_code FROM country)
+  UNION ALL
+  SELECT 'branch_sheet', 'unknown_country', country_code FROM branch_sheet
+  WHERE country_code NOT IN (SELECT three_char_code FROM country)
+  UNION ALL
+  SELECT 'branch_sheet', 'unknown_bank', r.country_code FROM {_RESOLVED_BRANCHES_SQL} r
+  WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.name = r.bank_title AND b.country_id = r.country_id)) t
+GROUP BY source, reason, country_code
+"""

@@ -98,11 +98,14 @@ def parse_poc_list(responses: DataFrame) -> DataFrame:
     keeps one row with a null position so it is still visible.
     """
     ok = responses.where((F.col("endpoint") == POC) & (F.col("status") == OK_STATUS))
+    parses = body_parses(F.col("body"))
+    # A cut-off body may still yield a partial list from from_json; it counts as unparsed.
+    pocs = F.when(parses, F.from_json("body", POC_LIST_SCHEMA).getField("PointOfContactList"))
     parsed = ok.select(
         "response_id",
         json_integer_status(F.col("body")).alias("status_code"),
-        body_parses(F.col("body")).alias("parsed"),
-        F.from_json("body", POC_LIST_SCHEMA).getField("PointOfContactList").alias("pocs"),
+        parses.alias("parsed"),
+        pocs.alias("pocs"),
     )
     return parsed.select(
         "response_id", "status_code", "parsed", F.posexplode_outer("pocs").alias("pos", "poc")
