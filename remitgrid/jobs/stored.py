@@ -65,7 +65,7 @@ BANKS_OF_COUNTRY_TWO_SQL = "SELECT id FROM bank WHERE country_id = 2"
 def first_banks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` banks with the smallest ids."""
     (bank,) = tables(spark, data_dir, "bank")
-    return projection.head_rows(bank.select("id", "name", "country_id"), n, [F.col("id").asc()])
+    return projection.head_rows(bank.select("id", "name", "country_id"), n, ["id"])
 
 
 FIRST_BANKS_SQL = "SELECT id, name, country_id FROM bank ORDER BY id LIMIT 10"

@@ -14,7 +14,10 @@ def spread(df: DataFrame) -> DataFrame:
     are redistributed round-robin; a feed already split into many files is left
     as it is, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to the planner.
+        return df
+    return df.repartition(target) if current < target else df

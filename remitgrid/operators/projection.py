@@ -29,28 +29,38 @@ def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows in the stated order; a negative ``n`` drops the last ``-n``.
+    """The first ``n`` rows in ascending ``order``; a negative ``n`` drops the last ``-n``.
 
-    A non-negative ``n`` plans as a single top-n (``TakeOrderedAndProject``). For a
-    negative ``n`` the total is counted first and the head of ``total + n`` rows
-    is taken, so no row index is ever built over the whole table.
+    A non-negative ``n`` plans as a single top-n (``TakeOrderedAndProject``). A
+    negative ``n`` keeps nearly every row, so instead of a huge limit (which
+    would pass through one task) the last ``-n`` rows are found as a small top-n
+    in reverse order and removed with ``exceptAll`` (one occurrence each), and
+    the rest is sorted by a distributed range sort.
     """
-    if n < 0:
-        n = max(df.count() + n, 0)
-    return df.orderBy(*order).limit(n)
+    if n >= 0:
+        return df.orderBy(*order).limit(n)
+    reverse = [_reversed(c) for c in order]
+    last = df.orderBy(*reverse).limit(-n)
+    return df.exceptAll(last).orderBy(*order)
+
+
+def _reversed(c: Column | str) -> Column:
+    # Ascending puts nulls first, so its exact reverse is descending with nulls last.
+    return (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
 
 
 def preview_table(df: DataFrame, columns: Sequence[str], n: int = 10) -> DataFrame:
-    """The total row count of a table beside a sample of ``n`` rows of some columns.
+    """The total row count of a table beside ``n`` of its rows in some columns.
 
-    The count is over all rows before any limit; the sample is any ``n`` rows.
-    The count is one aggregate joined to the sampled rows (a one-row side), so
-    only ``n`` rows ever leave the executors.
+    The count is over all rows before any limit; the rows are any ``n`` rows. A
+    negative ``n`` returns all but ``-n`` rows: the ``-n`` rows of a small limit
+    are removed with ``exceptAll``, so no limit of nearly the whole table runs
+    through one task. The count is one aggregate joined to the rows as a
+    one-row broadcast side.
     """
     total_df = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    if n < 0:
-        n = max(total_df.first()[0] + n, 0)
-    sample = df.select(*columns).limit(n)
+    rows = df.select(*columns)
+    sample = rows.limit(n) if n >= 0 else rows.exceptAll(rows.limit(-n))
     return _attach_total(total_df, sample)
 
 

@@ -218,14 +218,22 @@ def _load(store: TableStore, feed: DataFrame, responses: DataFrame, msb_id: int)
     return added, added_metadata
 
 
-def sync_payers(store: TableStore, msb_id: int = DEFAULT_MSB_ID) -> DataFrame:
-    """Full provider sync for every country, with one report row per payer-list country.
+def sync_payers(
+    store: TableStore, msb_id: int = DEFAULT_MSB_ID, country_codes: DataFrame | None = None
+) -> DataFrame:
+    """Full provider sync, with one report row per payer-list country.
 
     Countries that are unknown or fail (a payer list that does not load, or a feed
-    payee whose POC fetches all failed) write nothing. Returns ``country_code,
+    payee whose POC fetches all failed) write nothing. ``country_codes`` (a frame
+    with a ``country_code`` column) limits the sync to those countries; a
+    country's result depends only on its own responses. Returns ``country_code,
     country_id, status, feed_rows, new_payers, new_metadata``.
     """
     responses = store.read("provider_response")
+    if country_codes is not None:
+        responses = responses.join(
+            country_codes.select("country_code").distinct(), "country_code", "left_semi"
+        )
     country = store.read("country")
     status = store.stage(sync_status(responses, country))
     loaded = status.where(F.col("status") == "loaded").select("country_code")

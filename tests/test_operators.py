@@ -98,3 +98,10 @@ def test_assign_ids_empty(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "base"), str(tmp_path / "write"))
     df = spark.createDataFrame([], "name string, country_id long")
     assert assign_ids(store, df, ["name"], 0).count() == 0
+
+
+def test_negative_head_keeps_repeats_and_order(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "n")], "k long, v string")
+    assert [tuple(r) for r in head_rows(df, -2, ["k"]).collect()] == [(None, "n"), (1, "a"), (2, "b")]
+    assert [tuple(r) for r in head_rows(df, -3, ["k"]).collect()] == [(None, "n"), (1, "a")]
+    assert head_rows(df, -9, ["k"]).count() == 0
