@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from remitgrid.functions.text import title_case
 from remitgrid.operators.countries import country_by_code, resolve_country
 from remitgrid.operators.ids import assign_ids, next_id_base
-from remitgrid.operators.joins import null_safe_on
+from remitgrid.operators.joins import null_safe_on, salted_join
 from remitgrid.operators.reconcile import new_rows_only
 from remitgrid.plans.common import new_documents
 from remitgrid.sources import responses as R
@@ -69,11 +69,13 @@ def new_payers(feed: DataFrame, payer: DataFrame) -> DataFrame:
 
 def join_payer_ids(feed: DataFrame, payer: DataFrame) -> DataFrame:
     """Each feed element with every stored payer of equal title-cased name and country."""
+    keys = feed.select("title", "country_id").distinct()
     payers = payer_titles(payer)
-    joined = feed.join(
-        payers,
-        (feed["title"] == payers["payer_title"]) & (feed["country_id"] == payers["payer_country"]),
-    )
+    lookup = keys.join(
+        payers, (keys["title"] == payers["payer_title"]) & (keys["country_id"] == payers["payer_country"])
+    ).select("title", "country_id", "payer_id")
+    rows = feed.select("response_id", "pos", "PayeeCode", "title", "country_id")
+    joined = salted_join(rows, lookup, ["title", "country_id"], salt_from=["response_id", "pos"])
     return joined.select("response_id", "pos", F.col("PayeeCode").alias("payee_code"), "payer_id")
 
 

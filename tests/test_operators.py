@@ -105,3 +105,17 @@ def test_negative_head_keeps_repeats_and_order(spark):
     assert [tuple(r) for r in head_rows(df, -2, ["k"]).collect()] == [(None, "n"), (1, "a"), (2, "b")]
     assert [tuple(r) for r in head_rows(df, -3, ["k"]).collect()] == [(None, "n"), (1, "a")]
     assert head_rows(df, -9, ["k"]).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from remitgrid.operators.joins import salted_join
+
+    # One hot key holds most rows; a key with two lookup rows; a key with none.
+    rows = spark.createDataFrame(
+        [(i, "hot" if i % 4 else "two") for i in range(200)] + [(999, "none"), (1000, None)], "row_no long, k string"
+    )
+    lookup = spark.createDataFrame([("hot", 1), ("two", 2), ("two", 3)], "k string, v long")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted((tuple(r) for r in salted_join(rows, lookup, ["k"], how, buckets=8).collect()), key=repr)
+        want = sorted((tuple(r) for r in rows.join(lookup, ["k"], how).collect()), key=repr)
+        assert got == want, how
