@@ -102,13 +102,14 @@ def first_matching_poc(responses: DataFrame) -> DataFrame:
 
 def payer_metadata_json(responses: DataFrame) -> DataFrame:
     """The metadata fields of each feed element whose payee has a chosen POC."""
-    feed = R.payer_feed(responses)
+    feed = R.payer_feed(responses).withColumnRenamed("PayeeCode", "payee_code")
     chosen = R.choose_poc(R.counting_poc_responses(responses)).select(
-        F.col("country_code").alias("_cc"), F.col("payee_code").alias("_pc"), "poc", "currency"
-    )
-    joined = feed.join(
-        chosen, (feed["country_code"] == chosen["_cc"]) & (feed["PayeeCode"] == chosen["_pc"])
+        "country_code", "payee_code", "poc", "currency"
     )
+    # A payee may be listed many times; the salted join spreads its elements.
+    joined = salted_join(
+        feed, chosen, ["country_code", "payee_code"], salt_from=["response_id", "pos"]
+    ).withColumnRenamed("payee_code", "PayeeCode")
     return joined.select(
         "response_id",
         "pos",
@@ -322,9 +323,12 @@ def approx_distinct_payees_per_country(responses: DataFrame, rsd: float = 0.02)
 def payer_contact_drift(payer_metadata: DataFrame, responses: DataFrame) -> DataFrame:
     """Stored metadata whose address or phone differs from a feed element with its code."""
     feed = R.parse_payer_list(responses).select(
-        F.col("PayeeCode").alias("_code"), "AddressLine1", "Phone1"
+        "response_id", "pos", F.col("PayeeCode").alias("code"), "AddressLine1", "Phone1"
     )
-    joined = payer_metadata.join(feed, payer_metadata["code"] == feed["_code"])
+    stored = payer_metadata.select("payer_id", "company_id", "code", "address", "phone_number")
+    # Feed elements are the many side (a payee is listed again and again); stored
+    # rows per code are few, so they are copied per salt value.
+    joined = salted_join(feed, stored, ["code"], salt_from=["response_id", "pos"])
     fields = F.array(
         F.struct(F.lit("address").alias("field"), F.col("address").alias("stored"), F.col("AddressLine1").alias("feed")),
         F.struct(F.lit("phone_number").alias("field"), F.col("phone_number").alias("stored"), F.col("Phone1").alias("feed")),

@@ -18,13 +18,13 @@ from remitgrid.functions.text import title_case
 
 def banks_without_metadata(bank: DataFrame, bank_metadata: DataFrame) -> DataFrame:
     """Stored banks with no document for any company."""
-    docs = bank_metadata.select(F.col("bank_id").alias("id"))
+    docs = bank_metadata.select(F.col("bank_id").alias("id")).distinct()
     return bank.join(docs, "id", "left_anti").select("id", "name", "country_id")
 
 
 def payers_without_metadata(payer: DataFrame, payer_metadata: DataFrame) -> DataFrame:
     """Stored payers that cannot be enabled because they have no metadata."""
-    docs = payer_metadata.select(F.col("payer_id").alias("id"))
+    docs = payer_metadata.select(F.col("payer_id").alias("id")).distinct()
     return payer.join(docs, "id", "left_anti").select("id", "name", "country_id")
 
 
@@ -39,7 +39,7 @@ def orphan_metadata(tables: dict[str, DataFrame]) -> DataFrame:
     ]
     parts = []
     for child, column, parent in checks:
-        ids = tables[parent].select(F.col("id").alias(column))
+        ids = tables[parent].select(F.col("id").alias(column)).distinct()
         orphans = tables[child].select(column).join(ids, column, "left_anti")
         parts.append(orphans.select(F.lit(child).alias("source"), F.col(column).alias("parent_id")))
     return reduce(DataFrame.unionByName, parts)
