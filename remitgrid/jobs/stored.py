@@ -254,3 +254,27 @@ PAYERS_WITH_METADATA_SQL = """
 SELECT p.id AS payer_id, m.company_id FROM payer p JOIN payer_metadata m ON m.payer_id = p.id
 WHERE p.country_id = 2
 """
+
+
+def enablement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's banks and payers each client company has enabled."""
+    bank, payer, meta, mto_bank, mto_payer = tables(
+        spark, data_dir, "bank", "payer", "payer_metadata", "mto_bank", "mto_payer"
+    )
+    return reports.enablement_coverage(bank, payer, meta, mto_bank, mto_payer)
+
+
+ENABLEMENT_COVERAGE_SQL = """
+WITH payers AS (SELECT id AS payer_id, country_id FROM payer WHERE id IN (SELECT payer_id FROM payer_metadata)),
+eb AS (SELECT b.country_id, e.company_id, count(DISTINCT b.id) AS enabled_banks
+       FROM mto_bank e JOIN bank b ON b.id = e.bank_id GROUP BY b.country_id, e.company_id),
+ep AS (SELECT p.country_id, e.mto_id AS company_id, count(DISTINCT p.payer_id) AS enabled_payers
+       FROM mto_payer e JOIN payers p ON p.payer_id = e.payer_id GROUP BY p.country_id, e.mto_id),
+pairs AS (SELECT coalesce(eb.country_id, ep.country_id) AS country_id, coalesce(eb.company_id, ep.company_id) AS company_id,
+                 coalesce(eb.enabled_banks, 0) AS enabled_banks, coalesce(ep.enabled_payers, 0) AS enabled_payers
+          FROM eb FULL OUTER JOIN ep ON eb.country_id = ep.country_id AND eb.company_id = ep.company_id)
+SELECT country_id, company_id,
+       (SELECT count(*) FROM bank b WHERE b.country_id = pairs.country_id) AS banks, enabled_banks,
+       (SELECT count(*) FROM payers p WHERE p.country_id = pairs.country_id) AS payers_with_metadata, enabled_payers
+FROM pairs
+"""

@@ -200,3 +200,38 @@ def scan_country_sheets(branch_sheet: DataFrame) -> DataFrame:
         F.coalesce(F.col("columns"), F.array().cast("array<string>")).alias("columns"),
         (F.col("lists") > 1).alias("mixed"),
     )
+
+
+def enablement_coverage(
+    bank: DataFrame, payer: DataFrame, payer_metadata: DataFrame, mto_bank: DataFrame, mto_payer: DataFrame
+) -> DataFrame:
+    """Per country and client company: banks and payers enabled out of those that could be.
+
+    Only (country, company) pairs with at least one enablement appear; they come
+    from the enablement rows themselves, never from pairing every country with
+    every company. Payers count only when they have metadata, as enabling needs it.
+    """
+    banks = bank.select(F.col("id").alias("bank_id"), "country_id")
+    payers = payer.select(F.col("id").alias("payer_id"), "country_id").join(
+        payer_metadata.select("payer_id").distinct(), "payer_id", "left_semi"
+    )
+    enabled_banks = (
+        mto_bank.select("bank_id", "company_id").distinct()
+        .join(banks, "bank_id")
+        .groupBy("country_id", "company_id")
+        .agg(F.count(F.lit(1)).alias("enabled_banks"))
+    )
+    enabled_payers = (
+        mto_payer.select("payer_id", F.col("mto_id").alias("company_id")).distinct()
+        .join(payers, "payer_id")
+        .groupBy("country_id", "company_id")
+        .agg(F.count(F.lit(1)).alias("enabled_payers"))
+    )
+    bank_totals = banks.groupBy("country_id").agg(F.count(F.lit(1)).alias("banks"))
+    payer_totals = payers.groupBy("country_id").agg(F.count(F.lit(1)).alias("payers_with_metadata"))
+    pairs = enabled_banks.join(enabled_payers, ["country_id", "company_id"], "full_outer")
+    out = pairs.join(bank_totals, "country_id", "left").join(payer_totals, "country_id", "left")
+    cols = ["banks", "enabled_banks", "payers_with_metadata", "enabled_payers"]
+    return out.select(
+        "country_id", "company_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
+    )
