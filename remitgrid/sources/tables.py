@@ -13,8 +13,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitgrid import schemas
@@ -64,6 +67,8 @@ class TableStore:
         self.base_dir = base_dir.rstrip("/")
         self.write_dir = write_dir.rstrip("/")
         self.fed_tables = fed_tables
+        # One entry per batch this store appended: table, batch id, path, rows.
+        self.batches: list[dict] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, base_dir: str) -> "TableStore":
@@ -105,13 +110,17 @@ class TableStore:
         """Append ``rows`` as one new batch and return the batch as written.
 
         The returned frame reads the written files, so it no longer depends on the
-        tables it was computed from and stays fixed after the append.
+        tables it was computed from and stays fixed after the append. The row
+        count is observed while writing (no second pass) and kept in ``batches``.
         """
         schema = self.schema(name)
-        path = f"{self.write_dir}/{name}/batch={batch_id or new_batch_id()}"
-        rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema]).write.mode(
-            "errorifexists"
-        ).parquet(path)
+        batch_id = batch_id or new_batch_id()
+        path = f"{self.write_dir}/{name}/batch={batch_id}"
+        written = Observation(f"append_{name}")
+        typed = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema])
+        with self._described(f"append {name} batch={batch_id}"):
+            typed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.batches.append({"table": name, "batch": batch_id, "path": path, "rows": written.get["rows"]})
         return self.spark.read.schema(schema).parquet(path)
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -121,9 +130,27 @@ class TableStore:
         after executors are lost and partitions are recomputed.
         """
         path = f"{self.write_dir}/_staging/{new_batch_id()}"
-        rows.write.mode("errorifexists").parquet(path)
+        with self._described("stage intermediate rows"):
+            rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    @contextmanager
+    def _described(self, text: str):
+        """Name the Spark jobs of a write, so they are found in the event log."""
+        try:
+            context = self.spark.sparkContext
+        except Exception:
+            context = None
+        if context is None:
+            yield
+            return
+        previous = context.getLocalProperty("spark.job.description")
+        context.setJobDescription(text)
+        try:
+            yield
+        finally:
+            context.setJobDescription(previous)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one delivered table with its declared schema."""

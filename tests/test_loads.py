@@ -60,6 +60,8 @@ def test_bank_load_adds_new_banks_documents_and_rejects(spark, base_dir, tmp_pat
     codes = sorted((d["BankName"], d["BankCode"], d["DestinationCountryISOCode"], b) for d, b, _ in docs)
     assert codes == [("Acme", "007", "QAB", 11), ("Acme", "nan", "QAB", 11), ("O'Neil Bank", "5", "QCD", 12)]
     assert rows(store.read("rejected_row"), "source", "row_no", "reason") == [("bank_sheet", 2, "unknown_country")]
+    written = {(b["table"], b["rows"]) for b in store.batches}
+    assert {("rejected_row", 1), ("bank", 2), ("bank_metadata", 3)} <= written
     # A second run adds nothing, rejects included.
     assert banks.load_banks(store).count() == 0
     assert store.read("bank_metadata").count() == 3
