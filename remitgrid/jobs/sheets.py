@@ -196,12 +196,8 @@ def _resolved_branches(spark: SparkSession, data_dir: str):
 
 
 def unknown_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    resolved, bank, _ = _resolved_branches(spark, data_dir)
-    return (
-        branches.unknown_bank_rows(resolved, bank)
-        .groupBy("country_id", F.col("bank_title"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    country, sheet, bank = tables(spark, data_dir, "country", "branch_sheet", "bank")
+    return reports.unknown_bank_names(sheet, country, bank)
 
 
 _RESOLVED_BRANCHES_SQL = f"""
@@ -410,17 +406,33 @@ def rejected_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unknown country codes are rejected by both loads; branch rows whose bank
     name matches no stored bank of their country are rejected by the branch load.
+    Rows are counted per code (and bank name) before names are title-cased.
     """
     s = store(spark, data_dir)
     country, bank_sheet, branch_sheet, bank = (
         s.read("country"), s.read("bank_sheet"), s.read("branch_sheet"), s.read("bank")
     )
-    resolved = branches.resolved_branch_sheet(branch_sheet, country)
-    bank_rejects = countries.unknown_country(bank_sheet, country).select(
-        F.lit("bank_sheet").alias("source"), "row_no", "country_code", F.lit("unknown_country").alias("reason")
+    unknown = [
+        countries.unknown_country(sheet, country)
+        .groupBy("country_code")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(source).alias("source"), F.lit("unknown_country").alias("reason"), "country_code", "rows")
+        for source, sheet in (("bank_sheet", bank_sheet), ("branch_sheet", branch_sheet))
+    ]
+    per_name = (
+        countries.resolve_country(branch_sheet, country)
+        .groupBy("country_code", "country_id", "bank_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bank_title", title_case("bank_name"))
+    )
+    banks = bank.select(F.col("name").alias("bank_title"), "country_id").distinct()
+    no_bank = (
+        per_name.join(banks, ["country_id", "bank_title"], "left_anti")
+        .groupBy("country_code")
+        .agg(F.sum("n").cast("long").alias("rows"))
+        .select(F.lit("branch_sheet").alias("source"), F.lit("unknown_bank").alias("reason"), "country_code", "rows")
     )
-    rejects = bank_rejects.unionByName(branches.branch_rejects(branch_sheet, country, resolved, bank))
-    return rejects.groupBy("source", "reason", "country_code").agg(F.count(F.lit(1)).alias("rows"))
+    return unknown[0].unionByName(unknown[1]).unionByName(no_bank)
 
 
 REJECTED_ROWS_SUMMARY_SQL = f"""

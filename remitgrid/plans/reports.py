@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from remitgrid.functions.documents import canonical_json
 from remitgrid.functions.text import title_case
+from remitgrid.operators.countries import resolve_country
 
 
 def banks_without_metadata(bank: DataFrame, bank_metadata: DataFrame) -> DataFrame:
@@ -168,14 +169,17 @@ def branches_per_bank_quantiles(bank_branch: DataFrame, accuracy: int = 10_000)
 def top_banks_by_branches(branch_sheet: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` title-cased bank names named on the most branch rows, ranked 1..k.
 
-    Counting is a partial aggregation, so the largest bank adds one row per task;
-    only the ``k`` winners are ranked.
+    Rows are first counted per bank name as written (a partial aggregation, so
+    the largest bank adds one row per task); only those distinct names are
+    title-cased and summed per title, and only the ``k`` winners are ranked.
     """
-    counts = (
-        branch_sheet.select(title_case("bank_name").alias("bank_title"))
-        .where(F.col("bank_title").isNotNull())
-        .groupBy("bank_title")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    per_name = (
+        branch_sheet.where(F.col("bank_name").isNotNull())
+        .groupBy("bank_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_name.groupBy(title_case("bank_name").alias("bank_title")).agg(
+        F.sum("n").cast("long").alias("rows")
     )
     top = counts.orderBy(F.col("rows").desc(), F.col("bank_title").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("bank_title").asc()))
@@ -235,3 +239,22 @@ def enablement_coverage(
     return out.select(
         "country_id", "company_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+def unknown_bank_names(branch_sheet: DataFrame, country: DataFrame, bank: DataFrame) -> DataFrame:
+    """Per country and title-cased bank name, branch rows naming a bank that is not stored.
+
+    Rows are counted per country and bank name as written before any title
+    casing; the distinct names are title-cased and matched against the banks of
+    their country, and the counts of unmatched names are summed per title. A
+    missing bank name matches no bank and forms its own row.
+    """
+    per_name = (
+        resolve_country(branch_sheet, country)
+        .groupBy("country_id", "bank_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bank_title", title_case("bank_name"))
+    )
+    banks = bank.select(F.col("name").alias("bank_title"), "country_id").distinct()
+    unknown = per_name.join(banks, ["country_id", "bank_title"], "left_anti")
+    return unknown.groupBy("country_id", "bank_title").agg(F.sum("n").cast("long").alias("rows"))
