@@ -189,10 +189,15 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, bank_title) AS INTEGER) AS ra
 """
 
 
+# Columns of resolved branch rows that the matching jobs use (documents are not needed).
+_MATCH_COLUMNS = ["row_no", "country_code", "country_id", "bank_title", "name_title"]
+
+
 def _resolved_branches(spark: SparkSession, data_dir: str):
+    """Resolved branch rows staged once with their titles, for jobs that reuse them."""
     s = store(spark, data_dir)
-    resolved = s.stage(branches.resolved_branch_sheet(s.read("branch_sheet"), s.read("country")))
-    return resolved, s.read("bank"), s.read("bank_branch")
+    resolved = branches.resolved_branch_sheet(s.read("branch_sheet"), s.read("country"))
+    return s.stage(resolved.select(*_MATCH_COLUMNS)), s.read("bank"), s.read("bank_branch")
 
 
 def unknown_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
