@@ -25,6 +25,9 @@ from remitgrid.operators.partitioning import spread
 
 STORE_DIR_CONF = "spark.remitgrid.store.dir"
 
+# Tables that exist only as batches the loads append (never delivered).
+STORE_OWNED_TABLES = frozenset({"rejected_row"})
+
 # Raw inputs whose rows each need parsing or title-casing; they are spread over
 # the cluster when read from too few files.
 FEED_TABLES = frozenset({"bank_sheet", "branch_sheet", "provider_response"})
@@ -69,20 +72,30 @@ class TableStore:
         self.fed_tables = fed_tables
         # One entry per batch this store appended: table, batch id, path, rows.
         self.batches: list[dict] = []
+        # Folders found missing are remembered, so each is looked for once; a
+        # table gains its batch folder only through ``append`` (one writer per table).
+        self._missing: set[str] = set()
 
     @classmethod
-    def fresh(cls, spark: SparkSession, base_dir: str) -> "TableStore":
+    def fresh(
+        cls, spark: SparkSession, base_dir: str, fed_tables: frozenset[str] = frozenset()
+    ) -> "TableStore":
         """A store over ``base_dir`` whose appends go to a new, empty run folder."""
-        return cls(spark, base_dir, f"{store_root(spark)}/run-{new_batch_id()}")
+        store = cls(spark, base_dir, f"{store_root(spark)}/run-{new_batch_id()}", fed_tables)
+        store._missing.update(f"{store.write_dir}/{name}" for name in schemas.TABLES)
+        return store
 
     def schema(self, name: str) -> StructType:
         return schemas.TABLES[name]
 
     def _try_read(self, path: str, schema: StructType) -> DataFrame | None:
+        if path in self._missing:
+            return None
         try:
             df = self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                self._missing.add(path)
                 return None
             raise
         return df.select(*schema.fieldNames())
@@ -90,7 +103,7 @@ class TableStore:
     def base(self, name: str) -> DataFrame:
         """The table as delivered, without appended batches."""
         schema = self.schema(name)
-        if name in self.fed_tables:
+        if name in self.fed_tables or name in STORE_OWNED_TABLES:
             return self.spark.createDataFrame([], schema)
         df = self._try_read(f"{self.base_dir}/{name}.parquet", schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
@@ -121,6 +134,7 @@ class TableStore:
         with self._described(f"append {name} batch={batch_id}"):
             typed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.batches.append({"table": name, "batch": batch_id, "path": path, "rows": written.get["rows"]})
+        self._missing.discard(f"{self.write_dir}/{name}")
         return self.spark.read.schema(schema).parquet(path)
 
     def stage(self, rows: DataFrame) -> DataFrame:
