@@ -1,4 +1,4 @@
-"""Join helpers: null-safe keys and broadcasts behind a size check."""
+"""Join helpers: null-safe keys and salted joins for hot keys."""
 
 from __future__ import annotations
 
@@ -8,21 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by hint. Beyond it the
-# planner chooses on its own (sort-merge join, or a broadcast if AQE measures the
-# side small at run time).
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Meant for dimension tables such as countries; the check is one small count.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition where missing keys match each other (``<=>``)."""
