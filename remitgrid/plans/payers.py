@@ -28,6 +28,7 @@ from remitgrid.operators.joins import null_safe_on, salted_join
 from remitgrid.operators.reconcile import new_rows_only
 from remitgrid.plans.common import new_documents
 from remitgrid.sources import responses as R
+from remitgrid.sources.fetch import fetch_provider_responses
 from remitgrid.sources.tables import TableStore
 
 # Provider company that payer metadata belongs to.
@@ -338,3 +339,19 @@ def payer_contact_drift(payer_metadata: DataFrame, responses: DataFrame) -> Data
         .where(~F.col("f.stored").eqNullSafe(F.col("f.feed")))
         .select("payer_id", "company_id", "code", "f.field", "f.stored", "f.feed")
     )
+
+
+def sync_from_provider(
+    store: TableStore,
+    transport_factory,
+    partitions: int = 64,
+    msb_id: int = DEFAULT_MSB_ID,
+) -> DataFrame:
+    """Fetch from the provider, land the responses, then sync the countries fetched.
+
+    The fetch lands every response before the sync reads it (see
+    ``remitgrid.sources.fetch``); the sync then runs over all landed responses of
+    those countries, earlier landings included, and returns its report.
+    """
+    landed = fetch_provider_responses(store, transport_factory, partitions)
+    return sync_payers(store, msb_id, country_codes=landed.select("country_code"))

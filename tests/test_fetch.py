@@ -47,3 +47,32 @@ def test_fetch_lands_one_response_per_request_and_keeps_the_token_inside(spark,
     assert len(set(ids)) == len(ids) and min(ids) > 41
     assert all(TOKEN not in " ".join(str(v) for v in r) for r in landed)
     assert store.read("provider_response").count() == len(landed) + 1
+
+
+def test_sync_from_provider_loads_what_it_fetched(spark, base_dir, tmp_path):
+    from remitgrid.plans.payers import sync_from_provider
+
+    class FakeProvider(Transport):
+        # Made-up provider answers for the test.
+        def call(self, endpoint, country_code, payee_code, request):
+            if endpoint == "payerlist":
+                return 200, json.dumps({"PayerList": [{"PayeeName": "agent ONE", "PayeeCode": "A1"}]})
+            poc = {"PocId": 5, "DeliveryMethod": "CASH PICKUP", "ReceipientCurrencyISOCode": "EUR"}
+            return 200, json.dumps({"StatusCode": 0, "PointOfContactList": [poc]})
+
+    write_tables(
+        spark,
+        base_dir,
+        country=[(1, "Alpha", "QAB")],
+        provider_response=[],
+        payer=[],
+        payer_metadata=[],
+    )
+    store = TableStore(spark, str(base_dir), str(tmp_path / "run"))
+    report = sync_from_provider(store, FakeProvider, partitions=2).collect()
+    assert [(r.country_code, r.status, r.feed_rows, r.new_payers, r.new_metadata) for r in report] == [
+        ("QAB", "loaded", 1, 1, 1)
+    ]
+    assert [(r.name, r.country_id) for r in store.read("payer").collect()] == [("Agent One", 1)]
+    meta = store.read("payer_metadata").collect()
+    assert [(m.code, m.receiving_currency, json.loads(m.data)["PocId"]) for m in meta] == [("A1", "EUR", 5)]
