@@ -265,7 +265,9 @@ SELECT * FROM c WHERE NOT EXISTS (
     AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = json(c.data)::VARCHAR)
 """
 
-SYNC_PAYERS_SQL = f"""
+# The sync's steps as CTEs: country status, feed of loaded countries, new payers,
+# and the metadata rows a sync appends (new payers keyed by name and country).
+_SYNC_STEPS_SQL = f"""
 WITH lists AS (
   SELECT country_code,
          count(*) FILTER (WHERE NOT (status = 200 AND json_valid(body)
@@ -300,6 +302,9 @@ new_meta AS (
   SELECT * FROM meta WHERE NOT EXISTS (
     SELECT 1 FROM payer_metadata m WHERE CAST(m.payer_id AS VARCHAR) = meta.payer_key AND m.company_id = 7
       AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = json(meta.data)::VARCHAR))
+"""
+
+SYNC_PAYERS_SQL = _SYNC_STEPS_SQL + f"""
 SELECT s.country_code, s.country_id, s.status,
        (SELECT count(*) FROM {_PAYER_LIST_SQL} f WHERE f.country_code = s.country_code) AS feed_rows,
        CASE WHEN s.status = 'loaded' THEN (SELECT count(*) FROM new_payers n WHERE n.country_id = s.country_id) ELSE 0 END AS new_payers,
@@ -307,6 +312,13 @@ SELECT s.country_code, s.country_id, s.status,
 FROM status s
 """
 
+STREAMED_PAYER_METADATA_SQL = _SYNC_STEPS_SQL + """
+SELECT a.title AS name, n.country_id, CAST(7 AS BIGINT) AS company_id, n.PayeeCode AS code,
+       n.AddressLine1 AS address, n.Phone1 AS phone_number, n.currency AS receiving_currency, n.data
+FROM new_meta n JOIN (SELECT DISTINCT payer_key, title, country_id FROM all_payers) a
+  ON a.payer_key = n.payer_key AND a.country_id = n.country_id
+"""
+
 
 POC_LIST_ROWS_SQL = """
 WITH lists AS (
