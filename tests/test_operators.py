@@ -119,3 +119,15 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted((tuple(r) for r in salted_join(rows, lookup, ["k"], how, buckets=8).collect()), key=repr)
         want = sorted((tuple(r) for r in rows.join(lookup, ["k"], how).collect()), key=repr)
         assert got == want, how
+
+
+def test_spread_only_redistributes_few_partition_inputs(spark):
+    from remitgrid.operators.partitioning import spread
+
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == target
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+    wide = spark.range(1000).repartition(target + 3)
+    assert spread(wide) is wide
