@@ -14,10 +14,12 @@ from remitgrid.sources.tables import TableStore
 
 
 def store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A fresh store over ``data_dir``: reads the delivered tables, appends to a new run folder."""
     return TableStore.fresh(spark, data_dir)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read the named tables of ``data_dir`` as they stand."""
     s = store(spark, data_dir)
     return [s.read(n) for n in names]
 

@@ -13,6 +13,7 @@ CC = COUNTRY_CODES_SQL
 
 
 def payer_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of every loadable payer list, with its position."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return R.parse_payer_list(resp).drop("fetched_at")
 
@@ -35,11 +36,13 @@ SELECT response_id, country_code, pos, PayeeName, PayeeCode, AddressLine1, Phone
 
 
 def poc_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per point of contact of every status-200 POC response, in provider order."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return R.parse_poc_list(resp)
 
 
 def response_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed response labelled ok, skipped or failed."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return R.label_responses(resp)
 
@@ -79,11 +82,13 @@ def cash_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_cash_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payee, the first exact cash-pickup contact of its counting response."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return payers.first_matching_poc(resp)
 
 
 def payee_poc_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed payee with the id of the POC response that counts for it."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return payers.join_payer_pocs(resp)
 
@@ -101,6 +106,7 @@ LEFT JOIN {_COUNTING_POC_SQL} c ON c.country_code = f.country_code AND c.payee_c
 
 
 def feed_payer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer-list element with the stored payers of its title-cased name and country."""
     resp, country, payer = tables(spark, data_dir, "provider_response", "country", "payer")
     return payers.join_payer_ids(payers.resolved_feed(resp, country), payer)
 
@@ -121,11 +127,13 @@ FROM {_FEED_SQL} f JOIN payer p ON {title_sql('p.name')} = f.title AND p.country
 
 
 def payer_metadata_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata fields of each feed element whose payee has a chosen contact."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return payers.payer_metadata_json(resp)
 
 
 def load_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen payers and then their metadata; return the payers added."""
     return payers.load_payers(store(spark, data_dir))
 
 
@@ -147,10 +155,12 @@ def unstored_payer_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the provider sync for every country and report what each country added."""
     return payers.sync_payers(store(spark, data_dir))
 
 
 def failed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer-list countries that would not load, and why."""
     resp, country = tables(spark, data_dir, "provider_response", "country")
     return payers.failed_country_report(resp, country)
 
@@ -169,11 +179,13 @@ WHERE cc.country_id IS NULL OR l.bad > 0
 
 
 def currencies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the receiving currencies of chosen contacts and how many payees offer each."""
     resp, country = tables(spark, data_dir, "provider_response", "country")
     return payers.receiving_currencies_by_country(resp, country)
 
 
 def delivery_method_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each delivery-method text occurs, and whether it counts as cash pickup."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return payers.delivery_method_spellings(resp)
 
@@ -189,11 +201,13 @@ GROUP BY dm
 
 
 def distinct_payees_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct payee codes per country (HyperLogLog++, 2% error)."""
     (resp,) = tables(spark, data_dir, "provider_response")
     return payers.approx_distinct_payees_per_country(resp)
 
 
 def payer_contact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payer metadata whose address or phone differs from the current feed."""
     meta, resp = tables(spark, data_dir, "payer_metadata", "provider_response")
     return payers.payer_contact_drift(meta, resp)
 

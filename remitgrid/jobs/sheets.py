@@ -16,6 +16,7 @@ CC = COUNTRY_CODES_SQL
 
 
 def bank_code_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank sheet row's code as documents store it (``nan`` when missing)."""
     (sheet,) = tables(spark, data_dir, "bank_sheet")
     return sheet.select("row_no", code_to_text("bank_code").alias("code_text"))
 
@@ -24,6 +25,7 @@ BANK_CODE_TEXT_SQL = "SELECT row_no, coalesce(bank_code, 'nan') AS code_text FRO
 
 
 def clean_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank sheet name with characters that have no UTF-8 encoding removed."""
     (sheet,) = tables(spark, data_dir, "bank_sheet")
     return sheet.select("row_no", scrub_utf8("name").alias("clean_name"))
 
@@ -32,6 +34,7 @@ CLEAN_BANK_NAMES_SQL = "SELECT row_no, name AS clean_name FROM bank_sheet"
 
 
 def title_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank sheet name beside its title-cased form."""
     (sheet,) = tables(spark, data_dir, "bank_sheet")
     return sheet.select("row_no", "name", title_case("name").alias("title"))
 
@@ -40,6 +43,7 @@ TITLE_BANK_NAMES_SQL = f"SELECT row_no, name, {title_sql('name')} AS title FROM
 
 
 def filled_branch_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch sheet values with missing ones replaced by ``Not Available``."""
     (sheet,) = tables(spark, data_dir, "branch_sheet")
     cols = ["name", "branch_code", "address", "city", "routing_no"]
     return sheet.select("row_no", *[fill_not_available(c).alias(c) for c in cols])
@@ -54,6 +58,7 @@ FROM branch_sheet
 
 
 def distinct_bank_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank sheet without whole-row repeats."""
     (sheet,) = tables(spark, data_dir, "bank_sheet")
     return reconcile.distinct_rows(sheet)
 
@@ -80,6 +85,7 @@ WHERE rn = 1
 
 
 def country_sheet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch-sheet country code: rows, the columns its sheet has, and whether they vary."""
     (sheet,) = tables(spark, data_dir, "branch_sheet")
     return reports.scan_country_sheets(sheet)
 
@@ -95,6 +101,7 @@ JOIN (SELECT country_code, list_sort(list(DISTINCT c)) AS columns
 
 
 def sheet_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country code of the sheets with the country it resolves to, if any."""
     country, bank_sheet, branch_sheet = tables(spark, data_dir, "country", "bank_sheet", "branch_sheet")
     codes = bank_sheet.select("country_code").unionByName(branch_sheet.select("country_code"))
     return countries.country_by_code(codes, country)
@@ -109,6 +116,7 @@ LEFT JOIN country c ON c.id = cc.country_id
 
 
 def unknown_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows whose country code names no country."""
     country, bank_sheet, branch_sheet = tables(spark, data_dir, "country", "bank_sheet", "branch_sheet")
     parts = [
         countries.unknown_country(sheet, country).select(F.lit(name).alias("source"), "row_no", "country_code")
@@ -178,6 +186,7 @@ BRANCH_DOCUMENTS_SQL = f"SELECT row_no, {_branch_doc_sql()} AS data FROM branch_
 
 
 def top_banks_by_branches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The banks named on the most branch sheet rows, ranked."""
     (sheet,) = tables(spark, data_dir, "branch_sheet")
     return reports.top_banks_by_branches(sheet, k)
 
@@ -201,6 +210,7 @@ def _resolved_branches(spark: SparkSession, data_dir: str):
 
 
 def unknown_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank names the branch sheets use that no stored bank of the country has, with counts."""
     country, sheet, bank = tables(spark, data_dir, "country", "branch_sheet", "bank")
     return reports.unknown_bank_names(sheet, country, bank)
 
@@ -218,6 +228,7 @@ GROUP BY r.country_id, r.bank_title
 
 
 def sheet_bank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved bank sheet row with the stored banks of its title-cased name and country."""
     resolved, bank, _ = _resolved_banks(spark, data_dir)
     return banks.join_bank_ids(resolved, bank)
 
@@ -233,6 +244,7 @@ FROM {_RESOLVED_BANKS_SQL} r JOIN bank b ON b.name = r.title AND b.country_id =
 
 
 def branch_rows_to_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved branch sheet row with its bank, or unmatched."""
     resolved, bank, _ = _resolved_branches(spark, data_dir)
     return branches.join_branch_to_bank(resolved, bank)
 
@@ -244,6 +256,7 @@ FROM {_RESOLVED_BRANCHES_SQL} r LEFT JOIN bank b ON b.name = r.bank_title AND b.
 
 
 def sheet_branch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved branch sheet row with the stored branches of its name under its bank."""
     resolved, bank, branch = _resolved_branches(spark, data_dir)
     return branches.join_branch_ids(resolved, bank, branch)
 
@@ -257,6 +270,7 @@ JOIN bank_branch br ON br.bank_id = b.id AND br.name = r.name_title
 
 
 def reconcile_sheet_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet banks and stored banks labelled left_only, right_only or both."""
     resolved, bank, _ = _resolved_banks(spark, data_dir)
     return reconcile.reconcile_outer(banks.bank_candidates(resolved), bank, ["name", "country_id"])
 
@@ -296,6 +310,7 @@ def new_bank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen banks and then their documents; return the banks added."""
     return banks.load_banks(store(spark, data_dir))
 
 
@@ -326,6 +341,7 @@ JOIN bank_metadata m ON m.bank_id = b.id AND m.company_id = r.company_id
 
 
 def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen branches of known banks and then their documents; return the branches added."""
     return branches.load_branches(store(spark, data_dir))
 
 
@@ -359,6 +375,7 @@ def load_banks_and_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the rows a bank load would read, match and add."""
     country, sheet, bank, meta = tables(spark, data_dir, "country", "bank_sheet", "bank", "bank_metadata")
     return banks.load_audit(sheet, country, bank, meta)
 

@@ -113,6 +113,7 @@ WHERE c.id IN (SELECT country_id FROM payer)
 
 
 def banks_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored banks with no metadata document."""
     bank, meta = tables(spark, data_dir, "bank", "bank_metadata")
     return reports.banks_without_metadata(bank, meta)
 
@@ -124,6 +125,7 @@ WHERE NOT EXISTS (SELECT 1 FROM bank_metadata m WHERE m.bank_id = b.id)
 
 
 def payers_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payers with no metadata, which therefore cannot be enabled."""
     payer, meta = tables(spark, data_dir, "payer", "payer_metadata")
     return reports.payers_without_metadata(payer, meta)
 
@@ -135,6 +137,7 @@ WHERE NOT EXISTS (SELECT 1 FROM payer_metadata m WHERE m.payer_id = p.id)
 
 
 def orphan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and enablement rows whose parent does not exist."""
     s = store(spark, data_dir)
     names = ["bank", "bank_branch", "payer", "bank_metadata", "branch_metadata", "payer_metadata", "mto_bank", "mto_payer"]
     return reports.orphan_metadata({n: s.read(n) for n in names})
@@ -150,6 +153,7 @@ UNION ALL SELECT 'mto_payer', payer_id FROM mto_payer WHERE payer_id NOT IN (SEL
 
 
 def duplicate_enablements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities enabled more than once for the same company."""
     mto_bank, mto_payer = tables(spark, data_dir, "mto_bank", "mto_payer")
     return reports.duplicate_enablements(mto_bank, mto_payer)
 
@@ -163,6 +167,7 @@ GROUP BY kind, entity_id, company_id HAVING count(*) > 1
 
 
 def country_master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: banks, branches, payers, their documents and enablements."""
     s = store(spark, data_dir)
     names = ["country", "bank", "bank_branch", "bank_metadata", "payer", "payer_metadata", "mto_bank", "mto_payer"]
     return reports.country_master_summary({n: s.read(n) for n in names})
@@ -182,11 +187,13 @@ FROM country c
 
 
 def canonical_metadata_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank documents stored more than once for a bank and company, compared as parsed JSON."""
     (meta,) = tables(spark, data_dir, "bank_metadata")
     return reports.canonical_metadata_duplicates(meta)
 
 
 def title_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored banks or payers of a country whose names coincide once title-cased."""
     bank, payer = tables(spark, data_dir, "bank", "payer")
     return reports.title_name_collisions(bank, payer)
 
@@ -201,11 +208,13 @@ GROUP BY kind, country_id, title HAVING count(*) > 1
 
 
 def near_duplicate_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored banks of a country whose names agree apart from case, spacing and punctuation."""
     (bank,) = tables(spark, data_dir, "bank")
     return reports.near_duplicate_bank_names(bank)
 
 
 def branches_per_bank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of branches per bank, and the maximum."""
     (branch,) = tables(spark, data_dir, "bank_branch")
     return reports.branches_per_bank_quantiles(branch)
 
@@ -229,18 +238,22 @@ ENABLE_COMPANY = 101
 
 
 def enable_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enable country 2's banks for company 101, appending to ``mto_bank``."""
     return enable.enable_banks(store(spark, data_dir), ENABLE_COUNTRY, ENABLE_COMPANY)
 
 
 def enable_banks_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enable country 2's banks for company 101, skipping those already enabled."""
     return enable.enable_banks(store(spark, data_dir), ENABLE_COUNTRY, ENABLE_COMPANY, once=True)
 
 
 def enable_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enable country 2's payers with metadata for company 101, once per metadata row."""
     return enable.enable_payers(store(spark, data_dir), ENABLE_COUNTRY, ENABLE_COMPANY)
 
 
 def enable_payers_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enable country 2's payers with metadata for company 101, once each, skipping enabled ones."""
     return enable.enable_payers(store(spark, data_dir), ENABLE_COUNTRY, ENABLE_COMPANY, once=True)
 
 

@@ -50,6 +50,7 @@ def store_root(spark: SparkSession) -> str:
 
 
 def new_batch_id() -> str:
+    """A new batch id: the time of day and a random suffix, so ids sort by time."""
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
