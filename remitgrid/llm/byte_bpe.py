@@ -209,3 +209,12 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; the vocabulary lies in the folder TOKENIZER_DIR."""
     return token_digests(read(spark, data_dir, "documents"), read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents as token ids, with ``is_exact``: whether these decode to the text."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    coded = encode_texts(docs.withColumn("_text", F.col("text")), ranks, decoded="_decoded")
+    exact = F.col("_decoded") == F.coalesce("_text", F.lit("")).cast("binary")
+    kept = [c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "is_exact")]
+    return coded.select(*kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), exact.alias("is_exact"))

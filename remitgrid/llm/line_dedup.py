@@ -193,3 +193,11 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = drop_shared_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return docs.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without lines shared by many; ``n_chars`` follows the new text."""
+    changed = drop_shared_lines(docs)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*docs.columns)
