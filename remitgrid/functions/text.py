@@ -30,16 +30,28 @@ def title_case(c: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), f"({NOT_CASED}) ", "$1")
 
 
+# What stands for undecodable bytes, and a code point that no text uses for itself.
+REPLACEMENT = "\ufffd"
+ESCAPE = "\ufdd0"
+
+
 def scrub_utf8(c: Column | str) -> Column:
     """Drop what has no UTF-8 encoding (such as lone surrogates); keep all else.
 
-    Valid text is returned unchanged. Invalid byte sequences become U+FFFD under
-    ``make_valid_utf8`` and are then removed, only in text that was invalid.
+    Valid text is returned unchanged. Otherwise ``make_valid_utf8`` turns invalid byte
+    sequences into U+FFFD, which are removed; a U+FFFD that the text held itself is
+    written as an escape meanwhile.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(F.is_valid_utf8(c) | c.isNull(), c).otherwise(
-        F.regexp_replace(F.make_valid_utf8(c), "�", "")
-    )
+
+    def put(text: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    escaped = put(c, (ESCAPE, ESCAPE + "0"), (REPLACEMENT, ESCAPE + "1"))
+    cleaned = put(F.make_valid_utf8(escaped), (REPLACEMENT, ""), (ESCAPE + "1", REPLACEMENT), (ESCAPE + "0", ESCAPE))
+    return F.when(F.is_valid_utf8(c) | c.isNull(), c).otherwise(cleaned)
 
 
 def code_to_text(c: Column | str) -> Column:

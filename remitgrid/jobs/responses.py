@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitgrid.jobs.common import COUNTRY_CODES_SQL, store, tables, title_sql
 from remitgrid.plans import payers
 from remitgrid.sources import responses as R
+from remitgrid.streaming.loads import appended_payer_metadata
 
 CC = COUNTRY_CODES_SQL
 
@@ -159,6 +160,13 @@ def sync_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.sync_payers(store(spark, data_dir))
 
 
+def sync_one_country(spark: SparkSession, data_dir: str, country_id: int = 2, msb_id: int = 12) -> DataFrame:
+    """Sync one country from its landed responses; return the metadata added, by payer name."""
+    s = store(spark, data_dir)
+    payers.sync_one_country(s, country_id, msb_id).collect()
+    return appended_payer_metadata(s).distinct()
+
+
 def failed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payer-list countries that would not load, and why."""
     resp, country = tables(spark, data_dir, "provider_response", "country")

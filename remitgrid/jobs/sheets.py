@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitgrid.functions.documents import bank_document
+from remitgrid.operators.joins import salted_join
 from remitgrid.functions.text import code_to_text, fill_not_available, scrub_utf8, title_case
 from remitgrid.jobs.common import COUNTRY_CODES_SQL, store, tables, title_sql
 from remitgrid.operators import countries, reconcile
@@ -371,7 +372,7 @@ def load_banks_and_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     banks.load_banks(s)
     added = branches.load_branches(s)
     bank = s.read("bank").select(F.col("id").alias("bank_id"), F.col("name").alias("bank_name"), "country_id")
-    return added.join(bank, "bank_id").select("name", "bank_name", "country_id", "payment_type_code")
+    return salted_join(added, bank, ["bank_id"], salt_from=["name"]).select("name", "bank_name", "country_id", "payment_type_code")
 
 
 def bank_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

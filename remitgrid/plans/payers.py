@@ -18,6 +18,8 @@ nothing, and a run stopped between the two tables is completed by the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,21 @@ from remitgrid.operators.countries import country_by_code, resolve_country
 from remitgrid.operators.ids import assign_ids, next_id_base
 from remitgrid.operators.joins import null_safe_on, salted_join
 from remitgrid.operators.reconcile import new_rows_only
-from remitgrid.plans.common import new_documents
+from remitgrid.plans.common import new_documents, record_rejects
 from remitgrid.sources import responses as R
-from remitgrid.sources.fetch import fetch_provider_responses
+from remitgrid.sources.fetch import Transport, fetch_provider_responses
 from remitgrid.sources.tables import TableStore
 
 # Provider company that payer metadata belongs to.
 DEFAULT_MSB_ID = 7
 
+# Provider companies whose payers can be loaded.
+PROVIDERS = frozenset({7, 12, 31})
+
+# Why a payer list did not load.
+FAILED_FETCH = "failed_fetch"
+BROKEN_LIST = "broken_payer_list"
+
 METADATA_COLUMNS = [
     "company_id",
     "payer_id",
@@ -199,14 +208,25 @@ def sync_status(responses: DataFrame, country: DataFrame) -> DataFrame:
     )
 
 
+def failed_lists(responses: DataFrame) -> DataFrame:
+    """Payer-list responses that keep their country from loading, as rejected rows."""
+    lists = responses.where(F.col("endpoint") == R.PAYER_LIST)
+    reason = F.when(F.col("status") == R.OK_STATUS, BROKEN_LIST).otherwise(FAILED_FETCH)
+    return lists.where(~R.payer_list_ok(lists)).select(
+        F.lit("provider_response").alias("source"), F.col("response_id").alias("row_no"), "country_code", reason.alias("reason")
+    )
+
+
 def load_payers(store: TableStore, msb_id: int = DEFAULT_MSB_ID) -> DataFrame:
     """Append unseen payers from the landed payer lists, then their metadata.
 
-    Returns the payers added. Countries whose payer lists fail contribute nothing.
+    Returns the payers added. Countries whose payer lists fail contribute nothing; each
+    list that does not load is recorded in ``rejected_row`` with its reason.
     """
     responses = store.read("provider_response")
     country = store.read("country")
-    feed = resolved_feed(responses, country)
+    record_rejects(store, failed_lists(responses))
+    feed = store.stage(resolved_feed(responses, country))
     return _load(store, feed, responses, msb_id)[0]
 
 
@@ -241,7 +261,7 @@ def sync_payers(
     country = store.read("country")
     status = store.stage(sync_status(responses, country))
     loaded = status.where(F.col("status") == "loaded").select("country_code")
-    feed = resolved_feed(responses, country).join(loaded, "country_code", "left_semi")
+    feed = store.stage(resolved_feed(responses, country).join(loaded, "country_code", "left_semi"))
     added, added_metadata = _load(store, feed, responses, msb_id)
     feed_rows = R.parse_payer_list(responses).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("feed_rows")
@@ -271,6 +291,25 @@ def sync_payers(
     )
 
 
+def sync_one_country(
+    store: TableStore,
+    country_id: int | str,
+    msb_id: int,
+    transport_factory: Callable[[], Transport] | None = None,
+) -> DataFrame:
+    """Sync one country's payers and metadata for a provider company; see ``sync_payers``.
+
+    With a transport the provider is called first, for this country only. A country that
+    is unknown or fails is reported and writes nothing.
+    """
+    if msb_id not in PROVIDERS:
+        raise ValueError(f"no payers can be loaded from provider {msb_id}")
+    if transport_factory:
+        fetch_provider_responses(store, transport_factory, country_id=int(country_id))
+    country = store.read("country").where(F.col("id") == int(country_id))
+    return sync_payers(store, msb_id, country.select(F.col("three_char_code").alias("country_code")))
+
+
 def failed_country_report(responses: DataFrame, country: DataFrame) -> DataFrame:
     """Payer-list country codes that would not load: unknown, or a failed payer list."""
     lists = R.country_list_status(responses)
@@ -314,7 +353,7 @@ def delivery_method_spellings(responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_payees_per_country(responses: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_payees_per_country(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct payee codes per country across payer lists."""
     return R.parse_payer_list(responses).groupBy("country_code").agg(
         F.approx_count_distinct("PayeeCode", rsd=rsd).cast("long").alias("payees")

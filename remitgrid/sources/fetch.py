@@ -108,15 +108,21 @@ def fetch_provider_responses(
     transport_factory: Callable[[], Transport],
     partitions: int = 64,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    country_id: int | None = None,
 ) -> DataFrame:
     """Fetch and land payer lists for every country, then POC lists for their payees.
 
+    With ``country_id`` the provider is called for that country only.
+
     ``prepare`` may add columns to each request frame for the transport to use.
     Returns the rows landed by this run.
     """
     prepare = prepare or (lambda df: df)
+    country = store.read("country")
+    if country_id is not None:
+        country = country.where(F.col("id") == country_id)
     lists = land(
-        store, fetch_responses(prepare(payer_list_requests(store.read("country"))), transport_factory, partitions)
+        store, fetch_responses(prepare(payer_list_requests(country)), transport_factory, partitions)
     )
     pocs = land(store, fetch_responses(prepare(poc_requests(lists)), transport_factory, partitions))
     return lists.unionByName(pocs)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitgrid.operators.joins import salted_join
+
 PAYER_LIST = "payerlist"
 POC = "poc"
 OK_STATUS = 200
@@ -180,4 +182,5 @@ def payer_feed(responses: DataFrame) -> DataFrame:
     sync would stop before writing.
     """
     status = country_list_status(responses).where("lists_ok").select("country_code")
-    return parse_payer_list(responses).join(status, "country_code", "left_semi")
+    # Few countries hold most of the feed, so its rows are spread within a country.
+    return salted_join(parse_payer_list(responses), status, ["country_code"], "left_semi", ["response_id", "pos"])

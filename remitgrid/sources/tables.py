@@ -37,15 +37,17 @@ def store_root(spark: SparkSession) -> str:
     """Shared folder for appended batches and staging files.
 
     Taken from ``spark.remitgrid.store.dir`` when set, else from the cluster's
-    ``spark.checkpoint.dir``, else from ``spark.sql.warehouse.dir``; all three are
-    folders every executor can reach, never a machine-local temporary folder.
+    ``spark.checkpoint.dir``. Only a session on one machine may leave both unset; it
+    then uses the warehouse folder.
     """
     explicit = spark.conf.get(STORE_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        if not spark.conf.get("spark.master", "").startswith("local["):
+            raise ValueError(f"set {STORE_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/remitgrid"
 
 

@@ -80,3 +80,9 @@ def test_canonical_json_ignores_spacing_escapes_and_key_order(spark):
     got = [r[0] for r in one_column(spark, [spaced, compact, broken]).select(canonical_json("x")).collect()]
     assert got[0] == got[1]
     assert got[2] == broken
+
+
+def test_scrub_utf8_keeps_replacement_characters_of_the_text(spark):
+    made_up = b"a\xef\xbf\xbdb\xed\xa0\x80c\xef\xb7\x90" + b"1"
+    df = spark.createDataFrame([(bytearray(made_up),)], "x binary").selectExpr("cast(x as string) x")
+    assert df.select(scrub_utf8("x").cast("binary")).first()[0] == b"a\xef\xbf\xbdbc\xef\xb7\x901"

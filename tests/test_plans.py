@@ -8,6 +8,7 @@ import io
 import pytest
 
 from conftest import data_root
+from remitgrid.plans.common import new_documents
 from remitgrid.plans import banks, branches, payers, reports
 from remitgrid.sources.tables import TableStore
 
@@ -70,3 +71,12 @@ def test_country_filter_reaches_the_scan(spark):
 
     text = plan_text(banks_of_country_two(spark, str(data_root() / "sf0.001")))
     assert "PushedFilters: [IsNotNull(country_id), EqualTo(country_id,2)]" in text
+
+
+def test_a_branch_with_many_documents_gains_none_when_they_come_again(spark):
+    documents = [(f'{{"BranchName": "A", "Address": "{i}"}}', 1, 7) for i in range(3000)]
+    stored = [(d.replace(": ", ":"), branch, company) for d, branch, company in documents]
+    schema = "data string, branch_id long, company_id long"
+    again = spark.createDataFrame([*documents, ('{"BranchName": "B"}', 1, 7)], schema)
+    new = new_documents(again, spark.createDataFrame(stored, schema), "branch_id")
+    assert [r.data for r in new.collect()] == ['{"BranchName": "B"}']
