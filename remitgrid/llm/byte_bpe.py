@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitgrid.llm.common import add_columns, read
+from remitgrid.llm.common import add_columns, read, set_aside
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -214,7 +214,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as token ids, with ``is_exact``: whether these decode to the text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = encode_texts(docs.withColumn("_text", F.col("text")), ranks, decoded="_decoded")
-    exact = F.col("_decoded") == F.coalesce("_text", F.lit("")).cast("binary")
-    kept = [c for c in docs.columns if c not in ("text", "token_ids", "n_tokens", "is_exact")]
-    return coded.select(*kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), exact.alias("is_exact"))
+    coded = encode_texts(set_aside(docs), ranks, decoded="decoded")
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
+        "is_exact": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    kept = [F.col(c) if c == "doc_id" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "text" and c not in added]
+    return coded.select(*kept, *[column.alias(name) for name, column in added.items()])

@@ -38,6 +38,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns in one, ``row``, where no new name can clash."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(0).alias("_")).alias("row"))
+
+
+def brought_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of documents that were ``set_aside``."""
+    return docs.select(*[c if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """The batch in slices that each hold a few MB of the column ``text``, or one long one."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

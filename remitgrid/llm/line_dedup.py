@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitgrid.llm.common import add_columns, parts, read, staged
+from remitgrid.llm.common import add_columns, brought_back, parts, read, set_aside, staged
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -172,7 +172,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = staged(_packed_lines(docs, shards, min_chars), "hashed-lines")
     lost = packed.join(_index(packed, min_documents), "shard").mapInArrow(_probe, "doc_id bigint, line binary")
-    lost = lost.groupBy(F.col("doc_id").alias("_losing")).agg(F.collect_set("line").alias("_lost"))
+    losing, gone = (name + "_" * max(map(len, docs.columns)) for name in ("losing", "lost"))  # no column is called so
+    lost = lost.groupBy(F.col("doc_id").alias(losing)).agg(F.collect_set("line").alias(gone))
 
     def make(texts: pa.Array, lost: pa.Array) -> list[pa.Array]:
         rows = []
@@ -183,8 +184,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         text, n_lines, n_dropped = zip(*rows)
         return [pa.array(text, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
 
-    joined = docs.join(lost, docs["doc_id"] == lost["_losing"], "left").drop("_losing")
-    changed = add_columns(joined, ["text", "_lost"], "text string, n_lines bigint, n_dropped bigint", make)
+    joined = docs.join(lost, docs["doc_id"] == lost[losing], "left").drop(losing)
+    changed = add_columns(joined, ["text", gone], "text string, n_lines bigint, n_dropped bigint", make)
     return changed.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 
 
@@ -197,7 +198,8 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without lines shared by many; ``n_chars`` follows the new text."""
-    changed = drop_shared_lines(docs)
+    changed = drop_shared_lines(set_aside(docs))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("row", F.col("row").withField("n_chars", counted))
+    return brought_back(changed, docs.columns)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitgrid.llm.common import add_columns, fold, read
+from remitgrid.llm.common import add_columns, brought_back, fold, read, set_aside
 from remitgrid.llm.words import Words, hashed_words, shingles
 
 # The chain learns from at most this many toxic and as many clean documents, and from none
@@ -29,8 +29,10 @@ PREFIXES = (4, 5, 6)
 # Evidence of toxicity occurs in this share of the toxic documents, and this much more
 # often in them than in clean ones.
 MIN_TOXIC_SHARE = 0.01
-MIN_TOXIC_DOCUMENTS = 3
 MIN_PRECISION = 0.9
+
+# With millions of words some are in toxic documents only by chance; this rules them out.
+MIN_SURPRISE = 12.0
 SEGMENT = 32
 STEPS = 80
 RATE = 0.1
@@ -138,9 +140,15 @@ def learn_chain(texts: list[str], toxic: list[bool]) -> ToxicityChain:
     known, index = np.unique(np.concatenate([features[:0, 0], *own]), return_inverse=True)
     in_toxic = np.bincount(index, np.repeat(label, list(map(len, own))), len(known))
     in_clean = np.bincount(index, minlength=len(known)) - in_toxic
-    toxic_rate, clean_rate = in_toxic / max(label.sum(), 1), in_clean / max((~label).sum(), 1)
-    share = toxic_rate / np.maximum(toxic_rate + clean_rate, 1e-12)
-    known = known[(in_toxic >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * label.sum())) & (share >= MIN_PRECISION)]
+    # How surprising it is, in nats, to find so many toxic ones among a feature's documents.
+    toxic_share, n = label.mean() if len(label) else 0.0, in_toxic + in_clean
+    found = in_toxic / np.maximum(n, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = in_toxic * np.log(found / toxic_share) + np.where(in_clean > 0, in_clean * np.log((1 - found) / (1 - toxic_share)), 0)
+    rates = in_toxic / max(label.sum(), 1), in_clean / max((~label).sum(), 1)
+    share = rates[0] / np.maximum(rates[0] + rates[1], 1e-12)
+    often = in_toxic >= MIN_TOXIC_SHARE * label.sum()
+    known = known[often & (share >= MIN_PRECISION) & (surprise >= MIN_SURPRISE)]
     chain = ToxicityChain(known, np.zeros(len(known)), -8.0, np.zeros((2, 2)))
     if not len(known):
         return chain
@@ -220,5 +228,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are not toxic, with their columns as they were."""
-    scored = score_toxicity(docs.withColumn("_text", F.col("text")), learn_from_folder(spark, data_dir))
-    return scored.where("predicted = 0").select(*docs.columns)
+    scored = score_toxicity(set_aside(docs), learn_from_folder(spark, data_dir))
+    return brought_back(scored.where("predicted = 0"), docs.columns)
