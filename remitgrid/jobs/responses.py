@@ -94,7 +94,7 @@ def payee_poc_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.join_payer_pocs(resp)
 
 
-_COUNTING_POC_SQL = """
+COUNTING_POC_SQL = """
 (SELECT country_code, payee_code, arg_max(response_id, (fetched_at, response_id)) AS response_id
  FROM provider_response WHERE endpoint = 'poc' AND status = 200 GROUP BY country_code, payee_code)
 """
@@ -102,7 +102,7 @@ _COUNTING_POC_SQL = """
 PAYEE_POC_RESPONSES_SQL = f"""
 SELECT f.country_code, f.payee_code, c.response_id AS poc_response_id
 FROM (SELECT DISTINCT country_code, PayeeCode AS payee_code FROM {_PAYER_LIST_SQL}) f
-LEFT JOIN {_COUNTING_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.payee_code
+LEFT JOIN {COUNTING_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.payee_code
 """
 
 
@@ -232,17 +232,17 @@ WHERE m.phone_number IS DISTINCT FROM f.Phone1
 
 
 # Per payee, the first exact CASH PICKUP POC of its counting response (parsed, StatusCode integer 0).
-_CHOSEN_POC_SQL = f"""
+CHOSEN_POC_SQL = f"""
 (SELECT country_code, payee_code, response_id, poc, json_extract_string(poc, '$.ReceipientCurrencyISOCode') AS currency
  FROM (SELECT c.country_code, c.payee_code, c.response_id,
               list_filter(json_extract(r.body, '$.PointOfContactList[*]'),
                           lambda x: json_extract_string(x, '$.DeliveryMethod') = 'CASH PICKUP')[1] AS poc
-       FROM {_COUNTING_POC_SQL} c JOIN provider_response r ON r.response_id = c.response_id
+       FROM {COUNTING_POC_SQL} c JOIN provider_response r ON r.response_id = c.response_id
        WHERE {_STATUS_OK_SQL.replace('body', 'r.body')}) t
  WHERE poc IS NOT NULL)
 """
 
-FIRST_CASH_PICKUP_SQL = f"SELECT country_code, payee_code, poc::VARCHAR AS poc, currency FROM {_CHOSEN_POC_SQL}"
+FIRST_CASH_PICKUP_SQL = f"SELECT country_code, payee_code, poc::VARCHAR AS poc, currency FROM {CHOSEN_POC_SQL}"
 
 # Payer-list elements of countries whose payer-list responses all load (codes not resolved).
 _LOADABLE_LIST_SQL = f"""
@@ -254,12 +254,12 @@ _LOADABLE_LIST_SQL = f"""
 PAYER_METADATA_FIELDS_SQL = f"""
 SELECT f.response_id, f.pos, f.PayeeCode AS code, f.AddressLine1 AS address, f.Phone1 AS phone_number,
        c.currency AS receiving_currency, c.poc::VARCHAR AS data
-FROM {_LOADABLE_LIST_SQL} f JOIN {_CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
+FROM {_LOADABLE_LIST_SQL} f JOIN {CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
 """
 
 CURRENCIES_BY_COUNTRY_SQL = f"""
 SELECT f.country_id, c.currency, count(DISTINCT f.PayeeCode) AS payees
-FROM {_FEED_SQL} f JOIN {_CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
+FROM {_FEED_SQL} f JOIN {CHOSEN_POC_SQL} c ON c.country_code = f.country_code AND c.payee_code = f.PayeeCode
 WHERE c.currency IS NOT NULL
 GROUP BY f.country_id, c.currency
 """
@@ -281,7 +281,7 @@ WITH c AS (
          f.Phone1 AS phone_number, ch.currency AS receiving_currency, ch.poc::VARCHAR AS data
   FROM {_FEED_SQL} f
   JOIN payer p ON {title_sql('p.name')} IS NOT DISTINCT FROM f.title AND p.country_id = f.country_id
-  JOIN {_CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode)
+  JOIN {CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode)
 SELECT * FROM c WHERE NOT EXISTS (
   SELECT 1 FROM payer_metadata m WHERE m.payer_id = c.payer_id AND m.company_id = c.company_id
     AND CASE WHEN json_valid(m.data) THEN json(m.data)::VARCHAR ELSE m.data END = json(c.data)::VARCHAR)
@@ -319,7 +319,7 @@ all_payers AS (
 meta AS (
   SELECT DISTINCT f.country_id, a.payer_key, f.PayeeCode, f.AddressLine1, f.Phone1, ch.currency, ch.poc::VARCHAR AS data
   FROM feed f JOIN all_payers a ON a.title IS NOT DISTINCT FROM f.title AND a.country_id = f.country_id
-  JOIN {_CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode),
+  JOIN {CHOSEN_POC_SQL} ch ON ch.country_code = f.country_code AND ch.payee_code = f.PayeeCode),
 new_meta AS (
   SELECT * FROM meta WHERE NOT EXISTS (
     SELECT 1 FROM payer_metadata m WHERE CAST(m.payer_id AS VARCHAR) = meta.payer_key AND m.company_id = 7

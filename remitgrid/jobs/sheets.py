@@ -156,7 +156,7 @@ FROM bank_sheet s JOIN {CC} cc ON s.country_code = cc.code
 """
 
 
-def _branch_doc_sql(prefix: str = "") -> str:
+def branch_document_sql(prefix: str = "") -> str:
     p = prefix
     parts = [f"""'{{"BranchName":' || to_json(coalesce({title_sql(p + 'name')}, 'Not Available'))"""]
     for column, key in (
@@ -183,7 +183,7 @@ def branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BRANCH_DOCUMENTS_SQL = f"SELECT row_no, {_branch_doc_sql()} AS data FROM branch_sheet"
+BRANCH_DOCUMENTS_SQL = f"SELECT row_no, {branch_document_sql()} AS data FROM branch_sheet"
 
 
 def top_banks_by_branches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -216,13 +216,13 @@ def unknown_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unknown_bank_names(sheet, country, bank)
 
 
-_RESOLVED_BRANCHES_SQL = f"""
+RESOLVED_BRANCHES_SQL = f"""
 (SELECT s.*, cc.country_id, {title_sql('s.bank_name')} AS bank_title, {title_sql('s.name')} AS name_title
  FROM branch_sheet s JOIN {CC} cc ON s.country_code = cc.code)
 """
 
 UNKNOWN_BANK_NAMES_SQL = f"""
-SELECT r.country_id, r.bank_title, count(*) AS rows FROM {_RESOLVED_BRANCHES_SQL} r
+SELECT r.country_id, r.bank_title, count(*) AS rows FROM {RESOLVED_BRANCHES_SQL} r
 WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.name = r.bank_title AND b.country_id = r.country_id)
 GROUP BY r.country_id, r.bank_title
 """
@@ -252,7 +252,7 @@ def branch_rows_to_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BRANCH_ROWS_TO_BANKS_SQL = f"""
 SELECT r.row_no, b.id AS bank_id, b.id IS NOT NULL AS matched
-FROM {_RESOLVED_BRANCHES_SQL} r LEFT JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
+FROM {RESOLVED_BRANCHES_SQL} r LEFT JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
 """
 
 
@@ -264,7 +264,7 @@ def sheet_branch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHEET_BRANCH_IDS_SQL = f"""
 SELECT r.row_no, b.id AS bank_id, br.id AS branch_id
-FROM {_RESOLVED_BRANCHES_SQL} r
+FROM {RESOLVED_BRANCHES_SQL} r
 JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
 JOIN bank_branch br ON br.bank_id = b.id AND br.name = r.name_title
 """
@@ -293,7 +293,7 @@ def new_branch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BRANCH_CANDIDATES_SQL = f"""
 (SELECT DISTINCT coalesce(r.name_title, 'Not Available') AS name, b.id AS bank_id, 'D' AS payment_type_code
- FROM {_RESOLVED_BRANCHES_SQL} r JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id)
+ FROM {RESOLVED_BRANCHES_SQL} r JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id)
 """
 
 NEW_BRANCH_CANDIDATES_SQL = f"""
@@ -356,8 +356,8 @@ def new_branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_BRANCH_DOCUMENTS_SQL = f"""
 WITH d AS (
-  SELECT DISTINCT {_branch_doc_sql('r.')} AS data, br.id AS branch_id, CAST(7 AS BIGINT) AS company_id
-  FROM {_RESOLVED_BRANCHES_SQL} r
+  SELECT DISTINCT {branch_document_sql('r.')} AS data, br.id AS branch_id, CAST(7 AS BIGINT) AS company_id
+  FROM {RESOLVED_BRANCHES_SQL} r
   JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
   JOIN bank_branch br ON br.bank_id = b.id AND br.name = r.name_title)
 SELECT data, branch_id, company_id FROM d
@@ -417,7 +417,7 @@ all_banks AS (
   UNION ALL SELECT 'new:' || coalesce(name, '<null>'), NULL, name, country_id FROM new_banks),
 cand AS (
   SELECT DISTINCT coalesce(r.name_title, 'Not Available') AS name, a.bank_key, a.bank_id, a.name AS bank_name, a.country_id
-  FROM {_RESOLVED_BRANCHES_SQL} r JOIN all_banks a ON a.name = r.bank_title AND a.country_id = r.country_id)
+  FROM {RESOLVED_BRANCHES_SQL} r JOIN all_banks a ON a.name = r.bank_title AND a.country_id = r.country_id)
 SELECT name, bank_name, country_id, 'D' AS payment_type_code FROM cand
 WHERE NOT EXISTS (SELECT 1 FROM bank_branch s WHERE s.name = cand.name AND s.bank_id = cand.bank_id
                   AND s.payment_type_code = 'D')
@@ -466,7 +466,7 @@ SELECT source, reason, country_code, count(*) AS rows FROM (
   SELECT 'branch_sheet', 'unknown_country', country_code FROM branch_sheet
   WHERE country_code NOT IN (SELECT three_char_code FROM country)
   UNION ALL
-  SELECT 'branch_sheet', 'unknown_bank', r.country_code FROM {_RESOLVED_BRANCHES_SQL} r
+  SELECT 'branch_sheet', 'unknown_bank', r.country_code FROM {RESOLVED_BRANCHES_SQL} r
   WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.name = r.bank_title AND b.country_id = r.country_id)) t
 GROUP BY source, reason, country_code
 """

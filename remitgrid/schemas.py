@@ -68,6 +68,15 @@ PROVIDER_RESPONSE = _schema(
     ("fetched_at", TimestampNTZType()),
 )
 
+# Payer lists fetched again later, one row per page.
+PAYER_LIST_FETCH = _schema(
+    ("response_id", L),
+    ("country_code", S),
+    ("status", I),
+    ("body", S),
+    ("fetched_at", TimestampNTZType()),
+)
+
 # Rows a load could not place, kept so that nothing is dropped silently.
 REJECTED_ROW = _schema(("source", S), ("row_no", L), ("country_code", S), ("reason", S))
 
@@ -84,6 +93,7 @@ TABLES: dict[str, StructType] = {
     "bank_sheet": BANK_SHEET,
     "branch_sheet": BRANCH_SHEET,
     "provider_response": PROVIDER_RESPONSE,
+    "payer_list_fetch": PAYER_LIST_FETCH,
     "rejected_row": REJECTED_ROW,
 }
 
