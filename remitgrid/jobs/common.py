@@ -14,8 +14,11 @@ from remitgrid.sources.tables import TableStore
 
 
 def store(spark: SparkSession, data_dir: str) -> TableStore:
-    """A fresh store over ``data_dir``: reads the delivered tables, appends to a new run folder."""
-    return TableStore.fresh(spark, data_dir)
+    """A fresh store over ``data_dir``: reads the delivered tables, appends to a new run folder.
+
+    Delivered feeds may be one large file each, so they are spread over the cores.
+    """
+    return TableStore.fresh(spark, data_dir, spread_feeds=True)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

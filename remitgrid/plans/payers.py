@@ -226,8 +226,9 @@ def load_payers(store: TableStore, msb_id: int = DEFAULT_MSB_ID) -> DataFrame:
     responses = store.read("provider_response")
     country = store.read("country")
     record_rejects(store, failed_lists(responses))
-    feed = store.stage(resolved_feed(responses, country))
-    return _load(store, feed, responses, msb_id)[0]
+    with store.staging():
+        feed = store.stage(resolved_feed(responses, country))
+        return _load(store, feed, responses, msb_id)[0]
 
 
 def _load(store: TableStore, feed: DataFrame, responses: DataFrame, msb_id: int) -> tuple[DataFrame, DataFrame]:
@@ -261,8 +262,9 @@ def sync_payers(
     country = store.read("country")
     status = store.stage(sync_status(responses, country))
     loaded = status.where(F.col("status") == "loaded").select("country_code")
-    feed = store.stage(resolved_feed(responses, country).join(loaded, "country_code", "left_semi"))
-    added, added_metadata = _load(store, feed, responses, msb_id)
+    with store.staging():
+        feed = store.stage(resolved_feed(responses, country).join(loaded, "country_code", "left_semi"))
+        added, added_metadata = _load(store, feed, responses, msb_id)
     feed_rows = R.parse_payer_list(responses).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("feed_rows")
     )

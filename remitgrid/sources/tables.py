@@ -4,7 +4,7 @@ A table is the base file ``<base_dir>/<name>.parquet`` (the data as delivered)
 plus every batch a load has appended, kept as ``<write_dir>/<name>/batch=<id>/``.
 Loads never update or delete, so appending a new batch folder is the whole write
 path: each batch is committed by Spark's file commit protocol, readers see the
-base and all committed batches, and a load that stopped half way is finished by
+base and all batches with the marker of a finished write (``_SUCCESS``), and a load that stopped half way is finished by
 running it again, because every load recomputes its delta against what is stored.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -28,8 +29,8 @@ STORE_DIR_CONF = "spark.remitgrid.store.dir"
 # Tables that exist only as batches the loads append (never delivered).
 STORE_OWNED_TABLES = frozenset({"rejected_row"})
 
-# Raw inputs whose rows each need parsing or title-casing; they are spread over
-# the cluster when read from too few files.
+# Raw inputs whose rows each need parsing or title-casing; a store can spread them
+# over the cluster when they are read from too few files.
 FEED_TABLES = frozenset({"bank_sheet", "branch_sheet", "provider_response"})
 
 
@@ -51,6 +52,13 @@ def store_root(spark: SparkSession) -> str:
     return shared.rstrip("/") + "/remitgrid"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()), place
+
+
 def new_batch_id() -> str:
     """A new batch id: the time of day and a random suffix, so ids sort by time."""
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S")
@@ -66,13 +74,18 @@ class TableStore:
         base_dir: str,
         write_dir: str,
         fed_tables: frozenset[str] = frozenset(),
+        spread_feeds: bool = False,
     ):
         """``fed_tables`` are tables that start empty and grow only by appends here,
-        such as a feed that a stream lands batch by batch."""
+        such as a feed that a stream lands batch by batch. ``spread_feeds`` shuffles raw
+        feeds that arrive in fewer pieces than the cluster has cores; leave it off for
+        feeds of many files."""
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.write_dir = write_dir.rstrip("/")
         self.fed_tables = fed_tables
+        self.spread_feeds = spread_feeds
+        self._staged: list[str] = []
         # One entry per batch this store appended: table, batch id, path, rows.
         self.batches: list[dict] = []
         # Folders found missing are remembered, so each is looked for once; a
@@ -81,10 +94,10 @@ class TableStore:
 
     @classmethod
     def fresh(
-        cls, spark: SparkSession, base_dir: str, fed_tables: frozenset[str] = frozenset()
+        cls, spark: SparkSession, base_dir: str, fed_tables: frozenset[str] = frozenset(), spread_feeds: bool = False
     ) -> "TableStore":
         """A store over ``base_dir`` whose appends go to a new, empty run folder."""
-        store = cls(spark, base_dir, f"{store_root(spark)}/run-{new_batch_id()}", fed_tables)
+        store = cls(spark, base_dir, f"{store_root(spark)}/run-{new_batch_id()}", fed_tables, spread_feeds)
         store._missing.update(f"{store.write_dir}/{name}" for name in schemas.TABLES)
         return store
 
@@ -112,15 +125,25 @@ class TableStore:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def appended(self, name: str) -> DataFrame | None:
-        """All committed batches appended to ``name``, or None when there are none."""
-        return self._try_read(f"{self.write_dir}/{name}", self.schema(name))
+        """All finished batches appended to ``name``, or None when there are none.
+
+        What a stopped write left behind has no marker and is not read.
+        """
+        folder, schema = f"{self.write_dir}/{name}", self.schema(name)
+        if folder in self._missing:
+            return None
+        files, markers = _file_system(self.spark, f"{folder}/batch=*/_SUCCESS")
+        finished = [f.getPath().getParent().toString() for f in files.globStatus(markers) or []]
+        if not finished:
+            return None
+        return self.spark.read.schema(schema).parquet(*finished).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands: base rows followed by appended batches."""
         df = self.base(name)
         extra = self.appended(name)
         df = df if extra is None else df.unionByName(extra)
-        return spread(df) if name in FEED_TABLES else df
+        return spread(df) if self.spread_feeds and name in FEED_TABLES else df
 
     def append(self, name: str, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Append ``rows`` as one new batch and return the batch as written.
@@ -149,8 +172,23 @@ class TableStore:
         path = f"{self.write_dir}/_staging/{new_batch_id()}"
         with self._described("stage intermediate rows"):
             rows.write.mode("errorifexists").parquet(path)
+        self._staged.append(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    @contextmanager
+    def staging(self) -> Iterator[None]:
+        """Remove what is staged inside the block once it ends.
+
+        For loads whose results read only appended batches. After an error the staged
+        rows stay, to look into.
+        """
+        before = len(self._staged)
+        yield
+        for path in self._staged[before:]:
+            files, place = _file_system(self.spark, path)
+            files.delete(place, True)
+        del self._staged[before:]
+
     @contextmanager
     def _described(self, text: str):
         """Name the Spark jobs of a write, so they are found in the event log."""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from conftest import write_tables
+from remitgrid import schemas
 from remitgrid.plans import upkeep
+from remitgrid.sources import jdbc
 from remitgrid.sources.tables import TableStore
 
 
@@ -26,3 +30,19 @@ def test_merged_tables_hold_every_child_and_no_repeats(spark, base_dir):
     assert [r.bank_id for r in after.read("bank_metadata").collect()] == [1, 1]
     assert [(r.payer_id, r.code) for r in after.read("payer_metadata").collect()] == [(3, "c")]
     assert upkeep.merge_duplicate_parents(after).report.count() == 0
+
+
+def test_unfinished_batches_are_not_read_and_staged_rows_go(spark, base_dir):
+    store = TableStore.fresh(spark, write_tables(spark, base_dir, bank=[(1, "a", 2)]))
+    rows = spark.createDataFrame([(2, "b", 2)], store.schema("bank"))
+    with store.staging():
+        store.append("bank", store.stage(rows), "first")
+    assert not list(Path(store.write_dir.removeprefix("file:"), "_staging").iterdir())
+    store.append("bank", rows, "second")
+    Path(store.write_dir.removeprefix("file:"), "bank", "batch=second", "_SUCCESS").unlink()
+    assert sorted(r.id for r in store.read("bank").collect()) == [1, 2]
+
+
+def test_database_reads_are_split_by_a_numeric_id():
+    split = {name: jdbc.split_column(schema) for name, schema in schemas.TABLES.items()}
+    assert (split["bank"], split["bank_metadata"], split["mto_bank"], split["provider_response"]) == ("id", "bank_id", "bank_id", "response_id")
