@@ -128,26 +128,36 @@ def count_with_redactions(
     replacements = [r for _, r in redactions]
 
     def make(state: tuple, texts: pa.Array) -> list[pa.Array]:
-        known, edits = state
+        known, singles, edits = state
         texts = texts.to_pylist()
 
         def count(pieces: list[str]) -> int:
-            for piece in pieces:
-                if piece not in known:
-                    known.pieces([piece])
-            return sum(len(known[piece]) for piece in pieces) // 4
+            try:
+                return sum(map(len, map(known.__getitem__, pieces))) // 4
+            except KeyError:
+                # An edit made a piece that no text has had yet.
+                for piece in pieces:
+                    if piece not in known:
+                        known.pieces([piece])
+            return count(pieces)
 
         rows = []
         for whole, pieces in zip(texts, known.pieces(texts)):
             tree = TokenTree(pieces, count, known.split)
-            before, found = tree.n_tokens, list(edits(whole)) if whole else []
+            before, found = tree.n_tokens, []
+            # Most texts need no edit, and the patterns alone tell so much faster than joined.
+            if whole and any(search(whole) for search in singles):
+                found = list(edits(whole))
             for match in reversed(found):
                 tree.replace(*match.span(), replacements[match.lastindex - 1])
             rows.append((before, len(found), tree.n_tokens, tree.encoded_again))
         return [pa.array(column, pa.int64()) for column in zip(*rows)]
 
+    def setup() -> tuple:
+        return PieceIds(shared.value), [regex.compile(p).search for p, _ in redactions], regex.compile(pattern).finditer
+
     outputs = "n_tokens bigint, n_edits bigint, n_tokens_redacted bigint, n_pieces_encoded_again bigint"
-    return add_columns(docs, [text], outputs, make, lambda: (PieceIds(shared.value), regex.compile(pattern).finditer))
+    return add_columns(docs, [text], outputs, make, setup)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
