@@ -228,6 +228,12 @@ GROUP BY r.country_id, r.bank_title
 """
 
 
+def suggest_unknown_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored banks that unknown bank names of the branch sheets probably mean."""
+    country, sheet, bank = tables(spark, data_dir, "country", "branch_sheet", "bank")
+    return reports.suggest_unknown_banks(sheet, country, bank)
+
+
 def sheet_bank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resolved bank sheet row with the stored banks of its title-cased name and country."""
     resolved, bank, _ = _resolved_banks(spark, data_dir)

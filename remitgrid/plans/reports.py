@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitgrid.functions.documents import canonical_json
@@ -258,3 +258,39 @@ def unknown_bank_names(branch_sheet: DataFrame, country: DataFrame, bank: DataFr
     banks = bank.select(F.col("name").alias("bank_title"), "country_id").distinct()
     unknown = per_name.join(banks, ["country_id", "bank_title"], "left_anti")
     return unknown.groupBy("country_id", "bank_title").agg(F.sum("n").cast("long").alias("rows"))
+
+
+# The most single-character edits between an unknown bank name and a suggested bank.
+MAX_EDITS = 2
+
+
+def _with_shortened(names: DataFrame, edits: int) -> DataFrame:
+    """Each ``name`` once per hashed text that deleting up to ``edits`` characters leaves."""
+
+    def shorter(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+        return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+    levels = [F.array("name")]
+    for _ in range(edits):
+        levels.append(F.array_distinct(F.flatten(F.transform(levels[-1], shorter))))
+    texts = names.select("*", F.explode(F.array_distinct(F.concat(*levels))).alias("short"))
+    return texts.withColumn("short", F.xxhash64("short"))
+
+
+def suggest_unknown_banks(branch_sheet: DataFrame, country: DataFrame, bank: DataFrame) -> DataFrame:
+    """Stored banks of the country within two edits of each unknown bank name, whatever the case.
+
+    Two names that close leave the same text once up to two characters are deleted from
+    each, so they meet in a join on those texts and no name is compared with all others.
+    Missing names suggest nothing.
+    """
+    unknown = unknown_bank_names(branch_sheet, country, bank).where("bank_title is not null")
+    unknown = unknown.withColumn("name", F.lower("bank_title"))
+    stored = bank.where("name is not null").select("country_id", F.col("id").alias("bank_id"), F.lower(title_case("name")).alias("stored"))
+    left = _with_shortened(unknown.select("country_id", "name").distinct(), MAX_EDITS)
+    right = _with_shortened(stored.select("country_id", F.col("stored").alias("name")).distinct(), MAX_EDITS)
+    met = left.join(right.withColumnRenamed("name", "stored"), ["country_id", "short"]).select("country_id", "name", "stored").distinct()
+    near = met.withColumn("distance", F.levenshtein("name", "stored", MAX_EDITS)).where("distance >= 0")
+    found = near.join(unknown, ["country_id", "name"]).join(stored, ["country_id", "stored"])
+    return found.select("country_id", "bank_title", "bank_id", "distance", "rows")

@@ -88,3 +88,30 @@ def test_salted_join_spreads_a_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_suggested_banks_are_those_within_two_edits(spark):
+    stored = ["Alpha Bank", "ALPHA BANK", "Alfa Bank", "Épargne", "Ab", "", None, "Beta Trust", "Beta Trust"]
+    sent = ["alpha bank", "Alpa Bnk", "alpah bank", "Epargne", "epargnes x", "a", "", None, "BetaTrust", "Teba Trust", "Gamma", "Alpha Bank"]
+    bank = spark.createDataFrame([(i, name, 2) for i, name in enumerate(stored, 1)] + [(50, "Gamma", 3)], "id long, name string, country_id long")
+    sheet = spark.createDataFrame([("AAA", name) for name in [*sent, "BetaTrust"]] + [("???", "Gama")], "country_code string, bank_name string")
+    country = spark.createDataFrame([(2, "A", "AAA"), (3, "B", "BBB")], "id long, name string, three_char_code string")
+    found = reports.suggest_unknown_banks(sheet, country, bank).collect()
+    unknown = {name.title() for name in sent if name is not None} - set(stored)
+    expected = {
+        (2, name, i, _edits(name.lower(), other.lower()), 1 + (name == "Betatrust"))
+        for name in unknown
+        for i, other in enumerate(stored, 1)
+        if other is not None and _edits(name.lower(), other.lower()) <= 2
+    }
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
