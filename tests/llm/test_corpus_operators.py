@@ -150,6 +150,17 @@ def test_near_duplicate_classes(spark):
     assert all(doc == own for doc, own in classes.items())
 
 
+def test_edited_copies_of_one_text_are_in_its_class(spark):
+    # Made-up copies with a word of their own: some 0.82 like the original, 0.69 like each other.
+    original, draw = made_up_words(40, 260).split(), random.Random(6)
+    texts = [" ".join(original)]
+    for i in range(1000):
+        place = draw.randrange(10, 250)
+        texts.append(" ".join([*original[:place], f"new{i}", *original[place + 1 :]]))
+    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).where("doc_id is not null").collect()
+    assert sum(r.class_id == 0 for r in rows) >= 995
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "low long, high long")
     assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {*((i, 0) for i in range(1, 41)), (101, 100)}
