@@ -1,7 +1,8 @@
 """Training documents that hold items of a benchmark, copied or edited.
 
-Runs of three words that are rare in the corpus are an item's seeds. Where a document holds
-a seed, the passage around it is aligned with the item, word by word, by Smith-Waterman.
+An item's runs of three words are its seeds, except those that are common in the corpus. Where
+a document holds a seed, the passage around it is aligned with the item, word by word, by
+Smith-Waterman.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from remitgrid.llm.common import add_columns, parts, read, staged
 from remitgrid.llm.words import hashed_words, shingles
 
 SEED_WORDS = 3
-MIN_SEEDS = 8
+# A seed is common when more than this share of the documents holds it, and more than so many.
+COMMON_SHARE = 0.001
+COMMON_DOCUMENTS = 20
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -53,23 +56,31 @@ def _hits(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return np.flatnonzero((table[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1)
 
 
-def rare_seeds(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The rarer half of each item's seeds, and eight at least, by how often documents hold them."""
+def telling_seeds(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The seeds of each item that documents hold, without those common in the corpus.
+
+    An item that many documents copy makes all its seeds frequent. So a seed is only common
+    if it is also in far more documents than most of its item's seeds.
+    """
     table = _filter(seeds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text"):
-                found, _ = shingles(hashed_words(part.column("text")), SEED_WORDS)
-                found, n = np.unique(found[_hits(table, found)], return_counts=True)
+                words = hashed_words(part.column("text"))
+                found, at = shingles(words, SEED_WORDS)
+                hits = _hits(table, found)
+                found, owner = found[hits], words.owner[at[hits]]
+                order = np.lexsort((owner, found))
+                found, owner = found[order], owner[order]
+                new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[: len(found)]
+                found, n = np.unique(found[new], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["seed", "n"])
 
     counted = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    of_item = Window.partitionBy("item_id")
-    ranked = seeds.join(counted, "seed", "left").withColumns(
-        {"place": F.row_number().over(of_item.orderBy(F.coalesce("n", F.lit(0)), "seed")), "all": F.count("*").over(of_item)}
-    )
-    return ranked.where((F.col("place") <= MIN_SEEDS) | (2 * F.col("place") <= F.col("all"))).select("item_id", "seed")
+    held = seeds.join(counted, "seed").withColumn("usual", F.percentile("n", F.lit(0.5)).over(Window.partitionBy("item_id")))
+    limit = max(COMMON_DOCUMENTS, COMMON_SHARE * docs.count())
+    return held.where((F.col("n") <= limit) | (F.col("n") <= 2 * F.col("usual"))).select("item_id", "seed")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -142,7 +153,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     items = items.select("item_id", "text")
     seeds = staged(_item_seeds(items), "item-seeds")
     reach = seeds.agg(F.max("n_words")).first()[0] or 1
-    seeds = staged(rare_seeds(docs, seeds.select("item_id", "seed")), "rare-seeds")
+    seeds = staged(telling_seeds(docs, seeds.select("item_id", "seed")), "telling-seeds")
     passages = staged(_passages(docs, seeds, int(reach)), "passages")
     met = passages.select("doc_id", "stretch", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "stretch", "item_id").distinct()
     pairs = met.join(passages.drop("seeds"), ["doc_id", "stretch"]).join(items.withColumnRenamed("text", "item"), "item_id")

@@ -176,6 +176,23 @@ def test_benchmark_leaks(spark):
     assert scores.keys() == {(len(ODD), 0), (len(ODD) + 1, 1)} and scores[len(ODD), 0] == 1 > scores[len(ODD) + 1, 1] > 0.7
 
 
+def test_leaks_with_many_replaced_words(spark):
+    # Made-up copies: 15 to 25% of an item's words are replaced, each time by another draw.
+    draw, items, texts = random.Random(4), [made_up_words(200 + i, 40) for i in range(20)], []
+    for i, item in enumerate(items * 6):
+        words = item.split()
+        for place in draw.sample(range(40), (6, 8, 10)[i % 3]):
+            words[place] = f"new{i}x{place}"
+        texts.append(" ".join(words))
+    scores = decontamination.align(pa.array(texts), pa.array(items * 6))
+    expected = {(i, i % 20) for i in range(len(texts)) if scores[i] >= decontamination.MIN_SCORE}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # An item that most documents hold whole makes all its seeds frequent.
+    found = decontamination.find_leaks(frame(spark, texts + items[:1] * 200), benchmark).collect()
+    assert len(expected) > 100
+    assert {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) + i, 0) for i in range(200)}
+
+
 def test_alignment_equals_the_plain_recurrence():
     draw = random.Random(2)
     pairs = [["".join(draw.choice("ab c") for _ in range(n)) for n in (40, 20)] for _ in range(50)]
