@@ -1,13 +1,18 @@
-"""Licence notices in documents, found by comparing lines with licence templates.
+"""Licence notices in documents, found by comparing lines and passages with licence templates.
 
 A line and a template are compared by the Dice coefficient of their word bigrams: twice
 the shared ones over the sum of both. It cannot reach the limit when one has many more
 bigrams than the other, so a line meets only the templates of about its size.
+
+Notices also run over several lines or stand inside a longer one. So windows of words, at
+least as long as the template, are compared in the same way wherever its bigrams gather.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +34,13 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    # The clause that sets this licence apart from the one with two clauses.
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
 ]
 
 
@@ -54,12 +66,69 @@ def _needed_words(templates: list[tuple[str, list[str]]], min_dice: float) -> li
     return sorted(w for w in needed if not any(other != w and other in w for other in needed))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _windows(words: Column, templates: list[tuple[str, str]], min_dice: float) -> Column:
+    """Windows of the words that resemble a template, as ``license``, ``dice`` and ``notice``.
+
+    Windows start and end with a bigram of the template. Of several from one start the best
+    counts. The first number after a word, such as a version, must be the template's own.
+    """
+    known = []
+    for name, template in templates:
+        own = re.findall(r"[^\W_]+", template.lower())
+        known.append((name, sorted({f"{a} {b}" for a, b in zip(own, own[1:])}), re.search(r"[^\W\d]+ \d+", " ".join(own))))
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+    placed = F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("at")))
+    hits = F.filter(placed, lambda hit: hit["pair"].isin(sorted({b for _, bigrams, _ in known for b in bigrams})))
+
+    def resembling(hits: Column, name: str, bigrams: list[str], number: re.Match | None) -> Column:
+        size, least = len(bigrams), math.ceil(len(bigrams) * min_dice - 1e-9)
+        longest = int(size * (2 - min_dice) / min_dice + 1e-9)
+
+        def best(own: Column, start: Column, i: Column) -> Column:
+            def longer(state: Column, hit: Column) -> Column:
+                # A bigram that the window already holds counts once, on either side.
+                again = hit["before"] >= start["at"]
+                shared, repeats = state["shared"] + F.when(again, 0).otherwise(1), state["repeats"] + F.when(again, 1).otherwise(0)
+                span = hit["at"] - start["at"] + 1 - repeats
+                dice = F.when(span <= longest, 2 * shared / (F.greatest(span, F.lit(size)) + size)).otherwise(F.lit(0.0))
+                better = dice > state["dice"]
+                end = F.when(better, hit["at"]).otherwise(state["end"])
+                return F.struct(shared.alias("shared"), repeats.alias("repeats"), F.greatest(dice, state["dice"]).alias("dice"), end.alias("end"))
+
+            zero = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("repeats"), F.lit(0.0).alias("dice"), F.lit(0).alias("end"))
+            found = F.aggregate(F.slice(own, i + 1, 2 * longest), zero, longer)
+            return F.struct(F.lit(name).alias("license"), found["dice"].alias("dice"), start["at"].alias("at"), found["end"].alias("end"))
+
+        def scored(own: Column) -> Column:
+            # Only where enough bigrams follow closely can a window reach the limit.
+            dense = lambda hit, i: F.coalesce(F.get(own, i + least - 1)["at"] - hit["at"] < 2 * longest, F.lit(False))
+            return F.filter(F.transform(own, lambda hit, i: F.when(dense(hit, i), best(own, hit, i))), lambda s: s["dice"] >= min_dice)
+
+        def before(own: Column) -> Column:
+            last = lambda i: F.get(own, i - 1)
+            return F.transform(own, lambda hit, i: F.struct(hit["at"].alias("at"), F.when(last(i)["pair"] == hit["pair"], last(i)["at"]).otherwise(-1).alias("before")))
+
+        own = F.filter(hits, lambda hit: hit["pair"].isin(bigrams))
+        found = _with(F.array_sort(own), lambda own: _with(F.array_sort(before(own)), scored))
+        notices = F.transform(found, lambda s: F.struct(s["license"].alias("license"), s["dice"].alias("dice"), F.array_join(F.slice(words, s["at"] + 1, s["end"] - s["at"] + 2), " ").alias("notice")))
+        if number:
+            notices = F.filter(notices, lambda s: F.concat(F.lit(" "), s["notice"], F.lit(" ")).contains(f" {number[0]} "))
+        return notices
+
+    return _with(hits, lambda hits: F.concat(*[resembling(hits, *template) for template in known]))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE, text: str = "text") -> DataFrame:
-    """One row per document and licence whose template one of its lines resembles.
+    """One row per document and licence whose template one of its lines or passages resembles.
 
-    Adds ``license``, ``dice`` (of the best line) and ``notice`` (that line, normalised:
+    Adds ``license``, ``dice`` (of the best one) and ``notice`` (its words, normalised:
     lower case, with one blank for all between words). Documents without a notice, and
-    missing texts, have no row. Of equal lines the first in the alphabet is shown.
+    missing texts, have no row. Of equally good ones the last in the alphabet is shown.
     """
     known = []
     for name, template in templates:
@@ -88,7 +157,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     # Most texts lack every word without which no template can be matched.
     lower = F.lower(F.col(text))
     may_match = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(word)) for word in _needed_words(known, min_dice)])
-    found = docs.where(may_match).withColumn("_found", F.explode(F.flatten(F.transform(longer, compare))))
+    words = F.split(F.trim(F.regexp_replace(normal, r"\s+", " ")), " ")
+    passages = _with(words, lambda words: _windows(words, templates, min_dice))
+    found = docs.where(may_match).withColumn("_found", F.explode(F.concat(F.flatten(F.transform(longer, compare)), passages)))
     keys = [c for c in docs.columns if c not in (text, "license", "dice", "notice")]
     best = F.max_by("_found", F.struct(F.col("_found.dice"), F.col("_found.notice"))).alias("_found")
     return found.groupBy(*keys, F.col("_found.license").alias("license")).agg(best).select(*keys, "license", "_found.dice", "_found.notice")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -243,3 +244,20 @@ def test_licence_notices(spark):
     texts = [*ODD, "Code.\nReleased  under the MIT License!\nmore", "license under which all version software", "licensed under the apache license version 2 0"]
     rows = licenses.scan_licenses(frame(spark, texts).select("doc_id", "text")).collect()
     assert {(r.doc_id, r.license, r.dice) for r in rows} == {(len(ODD), "MIT", 1.0), (len(ODD) + 2, "Apache-2.0", 1.0)}
+
+
+def test_licence_notices_over_lines_and_inside_them(spark):
+    header = next(t for _, t in licenses.TEMPLATES if t.startswith("This program is free"))
+    permission = next(t for _, t in licenses.TEMPLATES if t.startswith("Permission is hereby"))
+    wrapped = lambda text: "# " + "\n# ".join(textwrap.wrap(text, 60))
+    prose = made_up_words(3, 60)
+    texts = [
+        f"{prose}\n{wrapped(header)}\n{prose}",
+        f"{prose} Released under the MIT License. {prose}",
+        f"Copyright\n\n{wrapped(permission)}\n{prose}",
+        wrapped(header.replace("version 3", "version 2")),
+        f"{prose} licensed under the Apache License, version 1.1 {prose} released under the MIT Press imprint {prose}",
+    ]
+    rows = licenses.scan_licenses(frame(spark, texts).select("doc_id", "text")).collect()
+    assert {(r.doc_id, r.license, r.dice) for r in rows} == {(0, "GPL-3.0", 1.0), (1, "MIT", 1.0), (2, "MIT", 1.0)}
+    assert next(r.notice for r in rows if r.doc_id == 1) == "released under the mit license"
