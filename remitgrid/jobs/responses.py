@@ -123,7 +123,7 @@ _FEED_SQL = f"""
 
 FEED_PAYER_IDS_SQL = f"""
 SELECT f.response_id, f.pos, f.PayeeCode AS payee_code, p.id AS payer_id
-FROM {_FEED_SQL} f JOIN payer p ON {title_sql('p.name')} = f.title AND p.country_id = f.country_id
+FROM {_FEED_SQL} f JOIN payer p ON {title_sql('p.name')} IS NOT DISTINCT FROM f.title AND p.country_id = f.country_id
 """
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitgrid.functions.documents import bank_document
-from remitgrid.operators.joins import salted_join
+from remitgrid.operators.joins import null_safe_on, salted_join
 from remitgrid.functions.text import code_to_text, fill_not_available, scrub_utf8, title_case
 from remitgrid.jobs.common import COUNTRY_CODES_SQL, store, tables, title_sql
 from remitgrid.operators import countries, reconcile
@@ -258,7 +258,7 @@ def branch_rows_to_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BRANCH_ROWS_TO_BANKS_SQL = f"""
 SELECT r.row_no, b.id AS bank_id, b.id IS NOT NULL AS matched
-FROM {RESOLVED_BRANCHES_SQL} r LEFT JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
+FROM {RESOLVED_BRANCHES_SQL} r LEFT JOIN bank b ON b.name IS NOT DISTINCT FROM r.bank_title AND b.country_id = r.country_id
 """
 
 
@@ -271,7 +271,7 @@ def sheet_branch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 SHEET_BRANCH_IDS_SQL = f"""
 SELECT r.row_no, b.id AS bank_id, br.id AS branch_id
 FROM {RESOLVED_BRANCHES_SQL} r
-JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
+JOIN bank b ON b.name IS NOT DISTINCT FROM r.bank_title AND b.country_id = r.country_id
 JOIN bank_branch br ON br.bank_id = b.id AND br.name = r.name_title
 """
 
@@ -299,7 +299,7 @@ def new_branch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BRANCH_CANDIDATES_SQL = f"""
 (SELECT DISTINCT coalesce(r.name_title, 'Not Available') AS name, b.id AS bank_id, 'D' AS payment_type_code
- FROM {RESOLVED_BRANCHES_SQL} r JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id)
+ FROM {RESOLVED_BRANCHES_SQL} r JOIN bank b ON b.name IS NOT DISTINCT FROM r.bank_title AND b.country_id = r.country_id)
 """
 
 NEW_BRANCH_CANDIDATES_SQL = f"""
@@ -364,7 +364,7 @@ NEW_BRANCH_DOCUMENTS_SQL = f"""
 WITH d AS (
   SELECT DISTINCT {branch_document_sql('r.')} AS data, br.id AS branch_id, CAST(7 AS BIGINT) AS company_id
   FROM {RESOLVED_BRANCHES_SQL} r
-  JOIN bank b ON b.name = r.bank_title AND b.country_id = r.country_id
+  JOIN bank b ON b.name IS NOT DISTINCT FROM r.bank_title AND b.country_id = r.country_id
   JOIN bank_branch br ON br.bank_id = b.id AND br.name = r.name_title)
 SELECT data, branch_id, company_id FROM d
 WHERE NOT EXISTS (SELECT 1 FROM branch_metadata m WHERE m.branch_id = d.branch_id AND m.company_id = d.company_id
@@ -423,7 +423,7 @@ all_banks AS (
   UNION ALL SELECT 'new:' || coalesce(name, '<null>'), NULL, name, country_id FROM new_banks),
 cand AS (
   SELECT DISTINCT coalesce(r.name_title, 'Not Available') AS name, a.bank_key, a.bank_id, a.name AS bank_name, a.country_id
-  FROM {RESOLVED_BRANCHES_SQL} r JOIN all_banks a ON a.name = r.bank_title AND a.country_id = r.country_id)
+  FROM {RESOLVED_BRANCHES_SQL} r JOIN all_banks a ON a.name IS NOT DISTINCT FROM r.bank_title AND a.country_id = r.country_id)
 SELECT name, bank_name, country_id, 'D' AS payment_type_code FROM cand
 WHERE NOT EXISTS (SELECT 1 FROM bank_branch s WHERE s.name = cand.name AND s.bank_id = cand.bank_id
                   AND s.payment_type_code = 'D')
@@ -434,7 +434,8 @@ def rejected_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sheet rows the bank and branch loads would reject, per source, reason and code.
 
     Unknown country codes are rejected by both loads; branch rows whose bank
-    name matches no stored bank of their country are rejected by the branch load.
+    name matches no stored bank of their country are rejected by the branch load
+    (a missing name matches banks stored without one).
     Rows are counted per code (and bank name) before names are title-cased.
     """
     s = store(spark, data_dir)
@@ -454,9 +455,10 @@ def rejected_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("bank_title", title_case("bank_name"))
     )
-    banks = bank.select(F.col("name").alias("bank_title"), "country_id").distinct()
+    banks = bank.select("name", F.col("country_id").alias("bank_country")).distinct()
+    same = null_safe_on(per_name, banks, [("bank_title", "name"), ("country_id", "bank_country")])
     no_bank = (
-        per_name.join(banks, ["country_id", "bank_title"], "left_anti")
+        per_name.join(banks, same, "left_anti")
         .groupBy("country_code")
         .agg(F.sum("n").cast("long").alias("rows"))
         .select(F.lit("branch_sheet").alias("source"), F.lit("unknown_bank").alias("reason"), "country_code", "rows")
@@ -473,6 +475,6 @@ SELECT source, reason, country_code, count(*) AS rows FROM (
   WHERE country_code NOT IN (SELECT three_char_code FROM country)
   UNION ALL
   SELECT 'branch_sheet', 'unknown_bank', r.country_code FROM {RESOLVED_BRANCHES_SQL} r
-  WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.name = r.bank_title AND b.country_id = r.country_id)) t
+  WHERE NOT EXISTS (SELECT 1 FROM bank b WHERE b.name IS NOT DISTINCT FROM r.bank_title AND b.country_id = r.country_id)) t
 GROUP BY source, reason, country_code
 """

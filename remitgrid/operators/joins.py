@@ -33,6 +33,7 @@ def salted_join(
     how: str = "inner",
     salt_from: Sequence[str] | None = None,
     buckets: int = SALT_BUCKETS,
+    missing_match: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a small-per-key ``lookup`` without one task per hot key.
 
@@ -41,9 +42,15 @@ def salted_join(
     per salt value; the join runs on the keys plus the salt. A key holding a third
     of all rows is thereby spread over ``buckets`` tasks, while the lookup side
     grows only by the factor ``buckets``. Valid for inner, left, semi and anti
-    joins, where each row meets exactly one copy of its matches.
+    joins, where each row meets exactly one copy of its matches. With
+    ``missing_match`` missing keys match each other.
     """
     salt_cols = list(salt_from or rows.columns)
     salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
+    if not missing_match:
+        return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
+    keyed = copies.withColumnsRenamed({name: f"_key_{name}" for name in [*on, "_salt"]})
+    pairs = [(name, f"_key_{name}") for name in on]
+    same = null_safe_on(salted_rows, keyed, pairs) & (salted_rows["_salt"] == keyed["_key__salt"])
+    return salted_rows.join(keyed, same, how).drop("_salt", "_key__salt", *[key for _, key in pairs])

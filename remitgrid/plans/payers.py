@@ -78,14 +78,16 @@ def new_payers(feed: DataFrame, payer: DataFrame) -> DataFrame:
 
 
 def join_payer_ids(feed: DataFrame, payer: DataFrame) -> DataFrame:
-    """Each feed element with every stored payer of equal title-cased name and country."""
+    """Each feed element with every stored payer of equal title-cased name and country.
+
+    Elements without a name match payers stored without one.
+    """
     keys = feed.select("title", "country_id").distinct()
     payers = payer_titles(payer)
-    lookup = keys.join(
-        payers, (keys["title"] == payers["payer_title"]) & (keys["country_id"] == payers["payer_country"])
-    ).select("title", "country_id", "payer_id")
+    same = null_safe_on(keys, payers, [("title", "payer_title"), ("country_id", "payer_country")])
+    lookup = keys.join(payers, same).select("title", "country_id", "payer_id")
     rows = feed.select("response_id", "pos", "PayeeCode", "title", "country_id")
-    joined = salted_join(rows, lookup, ["title", "country_id"], salt_from=["response_id", "pos"])
+    joined = salted_join(rows, lookup, ["title", "country_id"], salt_from=["response_id", "pos"], missing_match=True)
     return joined.select("response_id", "pos", F.col("PayeeCode").alias("payee_code"), "payer_id")
 
 

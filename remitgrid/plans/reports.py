@@ -246,8 +246,8 @@ def unknown_bank_names(branch_sheet: DataFrame, country: DataFrame, bank: DataFr
 
     Rows are counted per country and bank name as written before any title
     casing; the distinct names are title-cased and matched against the banks of
-    their country, and the counts of unmatched names are summed per title. A
-    missing bank name matches no bank and forms its own row.
+    their country, and the counts of unmatched names are summed per title. Rows
+    without a bank name always form a row of their own, as they name no bank.
     """
     per_name = (
         resolve_country(branch_sheet, country)
