@@ -85,3 +85,19 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], *new], [*names, *added.names])
 
     return rows.mapInArrow(run, StructType([*kept, *added.fields]))
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, size: int, longest: int) -> tuple[list[str], list[bool]]:
+    """Texts with their labels (1 is true): up to ``size`` of each label, 0 and 1.
+
+    A fixed sample of the texts of up to ``longest`` characters: those whose hashed ids are
+    smallest.
+    """
+    usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
+    order = F.xxhash64("doc_id")
+    # Twice the sample, as some documents may be missing or too long.
+    ids = [usable.where(F.col("label") == k).orderBy(order, "doc_id").limit(2 * size) for k in (0, 1)]
+    texts = docs.where(F.length("text") <= longest).select("doc_id", "text")
+    found = texts.join(F.broadcast(ids[0].unionByName(ids[1])), "doc_id")
+    rows = [r for k in (0, 1) for r in found.where(F.col("label") == k).orderBy(order, "doc_id", "text").limit(size).collect()]
+    return [r["text"] for r in rows], [r["label"] == 1 for r in rows]
