@@ -27,7 +27,7 @@ WIDTH = 8
 FILTERS = 24
 CHUNK = 256
 # Chunks handled at once, few enough to stay in a processor's cache.
-CHUNKS_AT_ONCE = 128
+CHUNKS_AT_ONCE = 64
 
 SEED = 3
 EPOCHS = 6
@@ -37,20 +37,24 @@ PENALTY = 1e-3
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in rows of ``CHUNK``, and the first row of each text.
+    """The texts in chunks (rows of bytes), and the first chunk of each text.
 
-    Each text fills whole rows, ends with zeros that a filter can run into, and has at
-    least one row. A missing text is an empty one.
+    ``CHUNK`` windows of a filter start in a chunk, which therefore also holds the first
+    bytes of the next one. Behind the end of a text stand zeros. A missing text is an empty
+    one, and has a chunk like any other.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    rows = (np.diff(offsets) + WIDTH - 1 + CHUNK - 1) // CHUNK
-    first = np.append(0, np.cumsum(rows))
-    chunks = np.zeros(first[-1] * CHUNK, np.uint8)
+    first = np.append(0, np.cumsum(np.maximum(-(-np.diff(offsets) // CHUNK), 1)))
+    flat = np.zeros(first[-1] * CHUNK, np.uint8)
     for at, a, b in zip(first * CHUNK, offsets, offsets[1:]):
-        chunks[at : at + b - a] = data[a:b]
+        flat[at : at + b - a] = data[a:b]
+    chunks = np.zeros((first[-1], CHUNK + WIDTH), np.uint8)
+    chunks[:, :CHUNK] = flat.reshape(-1, CHUNK)
+    chunks[:-1, CHUNK:] = chunks[1:, :WIDTH]
+    chunks[first[1:] - 1, CHUNK:] = 0
     return chunks, first
 
 
@@ -72,18 +76,24 @@ class ByteNetwork:
         filters = random.normal(0, (WIDTH * DIMENSIONS) ** -0.5, (FILTERS, WIDTH * DIMENSIONS)).astype(np.float32)
         return cls(letters, filters, np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS), 0.0)
 
-    def windows(self, data: np.ndarray) -> np.ndarray:
-        """A column for each byte but the last ones: where it and the following ones are placed."""
-        n = len(data) - WIDTH + 1
-        placed = [np.take(row, data) for row in self.letters]
-        return np.stack([row[k : k + n] for k in range(WIDTH) for row in placed])
+    def windows(self, chunks: np.ndarray) -> np.ndarray:
+        """A column for each byte of the chunks: where it and the following ones are placed."""
+        data = np.append(chunks, np.zeros(WIDTH - 1, np.uint8))
+        found = np.empty((WIDTH, DIMENSIONS, chunks.size), self.letters.dtype)
+        for d, row in enumerate(self.letters):
+            placed = np.take(row, data)
+            for k in range(WIDTH):
+                found[k, d] = placed[k : k + chunks.size]
+        return found.reshape(WIDTH * DIMENSIONS, -1)
+
+    def raw(self, chunks: np.ndarray) -> np.ndarray:
+        """The response of each filter to each window that starts in a chunk proper."""
+        return (self.filters @ self.windows(chunks)).reshape(FILTERS, len(chunks), -1)[:, :, :CHUNK]
 
     def responses(self, chunks: np.ndarray) -> np.ndarray:
         """The strongest response of each filter (columns) in each chunk (rows)."""
-        data, found = np.append(chunks, np.zeros(WIDTH - 1, np.uint8)), []
-        for at in range(0, len(chunks), CHUNKS_AT_ONCE * CHUNK):
-            part = data[at : min(at + CHUNKS_AT_ONCE * CHUNK, len(chunks)) + WIDTH - 1]
-            found.append((self.filters @ self.windows(part)).reshape(FILTERS, -1, CHUNK).max(axis=2).T)
+        parts = (chunks[at : at + CHUNKS_AT_ONCE] for at in range(0, len(chunks), CHUNKS_AT_ONCE))
+        found = [self.raw(part).max(axis=2).T for part in parts]
         return np.maximum(np.concatenate(found) + self.offsets, 0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -107,8 +117,7 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 def _gradients(net: ByteNetwork, texts: pa.Array, good: np.ndarray) -> list[np.ndarray]:
     """How the loss changes with the network's parts. Only the strongest windows matter."""
     chunks, first = _chunks(texts)
-    data = np.append(chunks, np.zeros(WIDTH - 1, np.uint8))
-    raw = (net.filters @ net.windows(data)).reshape(FILTERS, -1, CHUNK)
+    raw = net.raw(chunks)
     strongest = raw.argmax(axis=2)
     responses = np.maximum(np.take_along_axis(raw, strongest[:, :, None], 2)[:, :, 0].T + net.offsets, 0)
     summary = _summary(responses, first)
@@ -118,8 +127,7 @@ def _gradients(net: ByteNetwork, texts: pa.Array, good: np.ndarray) -> list[np.n
     leads = responses == summary[owner, FILTERS:]
     change = (back[owner, :FILTERS] / sizes[owner, None] + back[owner, FILTERS:] * leads) * (responses > 0)
     # The window of each chunk and filter: WIDTH bytes from where the response is strongest.
-    places = (strongest.T + np.arange(len(owner))[:, None] * CHUNK)[:, :, None] + np.arange(WIDTH)
-    seen = data[places]
+    seen = chunks[np.arange(len(owner))[:, None, None], strongest.T[:, :, None] + np.arange(WIDTH)]
     inputs = net.letters[:, seen].transpose(1, 2, 3, 0).reshape(len(owner), FILTERS, -1)
     filters = np.einsum("cf,cfw->fw", change, inputs)
     by_letter = change[:, :, None, None] * net.filters.reshape(FILTERS, WIDTH, DIMENSIONS)
