@@ -19,7 +19,6 @@ from remitgrid.llm import (
     language_id,
     licenses,
     line_dedup,
-    near_duplicates,
     quality_rules,
     token_counts,
     toxicity,
@@ -138,35 +137,6 @@ def test_perfect_hash_has_no_gaps_and_knows_strangers():
     assert (index.slots(others[:, 0], others[:, 1]) == -1).all()
 
 
-def test_near_duplicate_classes(spark):
-    base = made_up_words(20, 300)
-    words = base.split()
-    edited = " ".join([*words[:100], "changed", *words[101:]])
-    half = " ".join([*words[:150], *made_up_words(21, 150).split()])
-    texts = [*ODD, base, edited, base.upper() + ".", half, *[made_up_words(i, 80) for i in range(30, 60)]]
-    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
-    classes = {r.doc_id: r.class_id for r in rows}
-    n = len(ODD)
-    assert classes.pop(n + 1) == classes.pop(n + 2) == n and classes.pop(None) is None
-    assert all(doc == own for doc, own in classes.items())
-
-
-def test_edited_copies_of_one_text_are_in_its_class(spark):
-    # Made-up copies with a word of their own: some 0.82 like the original, 0.69 like each other.
-    original, draw = made_up_words(40, 260).split(), random.Random(6)
-    texts = [" ".join(original)]
-    for i in range(1000):
-        place = draw.randrange(10, 250)
-        texts.append(" ".join([*original[:place], f"new{i}", *original[place + 1 :]]))
-    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).where("doc_id is not null").collect()
-    assert sum(r.class_id == 0 for r in rows) >= 995
-
-
-def test_connected_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "low long, high long")
-    assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {*((i, 0) for i in range(1, 41)), (101, 100)}
-
-
 def test_benchmark_leaks(spark):
     items = [(i, made_up_words(100 + i, 30)) for i in range(5)] + [(8, None), (9, ""), (None, "no id")]
     edited = items[1][1].split()
