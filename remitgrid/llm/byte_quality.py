@@ -181,7 +181,7 @@ def score_quality(docs: DataFrame, net: ByteNetwork, text: str = "text") -> Data
 def learn_from_folder(spark: SparkSession, data_dir: str) -> ByteNetwork:
     """A network learned from the quality labels of two thirds of the documents."""
     labels = read(spark, data_dir, "labels").where(fold(F.col("doc_id"), 3) != 1)
-    counts = labels.agg(F.count_if("quality = 1").alias("good"), F.count_if("quality = 0").alias("bad")).first()
+    counts = labels.agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).first()
     texts, good = sample_labelled(read(spark, data_dir, "documents"), labels, "quality", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
     return learn_network(texts, good, (counts["good"] + 1) / (counts["bad"] + 1))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +67,17 @@ def test_gradients_equal_small_differences():
 def test_one_kind_of_label_gives_the_odds():
     for texts, good in (([], []), (["a"], [True])):
         assert np.isclose(byte_quality.learn_network(texts, good, 3.0).scores(pa.array(["b"]))[0], 0.75)
+
+
+def test_only_labels_outside_the_held_out_third_are_learned(spark, tmp_path):
+    texts, good = _texts(300, 5)
+    docs = [(i, t) for i, t in enumerate(texts)] + [(900, None), (901, "")]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    # The held-out third carries wrong labels, which must not matter.
+    labels = [(i, int(g != (zlib.crc32(str(i).encode()) % 3 == 1))) for i, g in enumerate(good)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = {r.doc_id: r for r in byte_quality.document_quality_scores(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(docs)
+    held = [i for i in range(300) if rows[i].held_out]
+    assert held == [i for i in range(300) if zlib.crc32(str(i).encode()) % 3 == 1]
+    assert np.mean([rows[i].predicted == good[i] for i in held]) >= 0.95
