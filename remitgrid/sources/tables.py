@@ -6,6 +6,9 @@ Loads never update or delete, so appending a new batch folder is the whole write
 path: each batch is committed by Spark's file commit protocol, readers see the
 base and all batches with the marker of a finished write (``_SUCCESS``), and a load that stopped half way is finished by
 running it again, because every load recomputes its delta against what is stored.
+
+Upkeep replaces whole tables instead (``replace``): their new contents are written beside the
+old ones, and count from the moment a manifest names them all.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from pyspark.sql.types import StructType
 from remitgrid import schemas
 from remitgrid.operators.partitioning import spread
 
+# Folder of replaced tables in the store's write folder.
+VERSIONS = "_versions"
+
 STORE_DIR_CONF = "spark.remitgrid.store.dir"
 
 # Tables that exist only as batches the loads append (never delivered).
@@ -91,6 +97,7 @@ class TableStore:
         # Folders found missing are remembered, so each is looked for once; a
         # table gains its batch folder only through ``append`` (one writer per table).
         self._missing: set[str] = set()
+        self._manifests: dict[str, dict] = {}
 
     @classmethod
     def fresh(
@@ -98,7 +105,7 @@ class TableStore:
     ) -> "TableStore":
         """A store over ``base_dir`` whose appends go to a new, empty run folder."""
         store = cls(spark, base_dir, f"{store_root(spark)}/run-{new_batch_id()}", fed_tables, spread_feeds)
-        store._missing.update(f"{store.write_dir}/{name}" for name in schemas.TABLES)
+        store._missing.update(f"{store.write_dir}/{name}" for name in [*schemas.TABLES, VERSIONS])
         return store
 
     def schema(self, name: str) -> StructType:
@@ -117,8 +124,10 @@ class TableStore:
         return df.select(*schema.fieldNames())
 
     def base(self, name: str) -> DataFrame:
-        """The table as delivered, without appended batches."""
-        schema = self.schema(name)
+        """The table as delivered or last replaced, without batches appended since."""
+        schema, version = self.schema(name), self._replaced().get(name)
+        if version:
+            return self.spark.read.schema(schema).parquet(version[0])
         if name in self.fed_tables or name in STORE_OWNED_TABLES:
             return self.spark.createDataFrame([], schema)
         df = self._try_read(f"{self.base_dir}/{name}.parquet", schema)
@@ -134,10 +143,44 @@ class TableStore:
             return None
         files, markers = _file_system(self.spark, f"{folder}/batch=*/_SUCCESS")
         finished = [f.getPath().getParent().toString() for f in files.globStatus(markers) or []]
+        _, included = self._replaced().get(name, (None, frozenset()))
+        finished = [path for path in finished if path.rsplit("/", 1)[-1] not in included]
         if not finished:
             return None
         return self.spark.read.schema(schema).parquet(*finished).select(*schema.fieldNames())
 
+    def _replaced(self) -> dict[str, tuple[str, frozenset[str]]]:
+        """Where the latest contents of replaced tables are, and the batches they include."""
+        folder = f"{self.write_dir}/{VERSIONS}"
+        if folder in self._missing:
+            return {}
+        files, markers = _file_system(self.spark, f"{folder}/*/manifest/_SUCCESS")
+        finished = sorted(f.getPath().getParent().toString() for f in files.globStatus(markers) or [])
+        for path in finished:
+            if path not in self._manifests:
+                rows = self.spark.read.schema("table string, batches array<string>").parquet(path).collect()
+                self._manifests[path] = {r["table"]: (f"{path.removesuffix('/manifest')}/{r['table']}", frozenset(r["batches"])) for r in rows}
+        return {name: found for path in finished for name, found in self._manifests[path].items()}
+
+    def replace(self, tables: dict[str, DataFrame], dropped: dict[str, DataFrame] | None = None) -> str:
+        """Give whole tables new contents, all at once, and return the folder that holds them.
+
+        Readers see the old tables until all new ones are written. What a stopped run leaves
+        behind is never read, and running it again starts over. ``dropped`` rows are kept in
+        the folder's ``dropped``, for review. Old contents stay where they are.
+        """
+        folder = f"{self.write_dir}/{VERSIONS}/{_dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+        manifest = []
+        for name, rows in tables.items():
+            files, batches = _file_system(self.spark, f"{self.write_dir}/{name}/batch=*/_SUCCESS")
+            manifest.append((name, [f.getPath().getParent().getName() for f in files.globStatus(batches) or []]))
+            rows.select(*self.schema(name).fieldNames()).write.parquet(f"{folder}/{name}")
+        for name, rows in (dropped or {}).items():
+            rows.write.parquet(f"{folder}/dropped/{name}")
+        self.spark.createDataFrame(manifest, "table string, batches array<string>").coalesce(1).write.parquet(f"{folder}/manifest")
+        self._missing.discard(f"{self.write_dir}/{VERSIONS}")
+        return folder
+
     def read(self, name: str) -> DataFrame:
         """The table as it stands: base rows followed by appended batches."""
         df = self.base(name)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
+import pytest
+
 from conftest import write_tables
 from remitgrid import schemas
-from remitgrid.plans import upkeep
+from remitgrid.plans import branches, upkeep
 from remitgrid.sources import jdbc
 from remitgrid.sources.tables import TableStore
 
@@ -21,15 +24,87 @@ def test_merged_tables_hold_every_child_and_no_repeats(spark, base_dir):
         payer=[(3, "a", 2), (4, "A", 2)],
         payer_metadata=[(7, 4, "c", None, None, None, "{}")],
     )
-    merge = upkeep.merge_duplicate_parents(TableStore.fresh(spark, path))
-    assert sorted(map(tuple, merge.report.collect())) == [("bank", 5, 1, 1, 2, 0), ("payer", 4, 3, 0, 1, 0)]
-
-    after = TableStore.fresh(spark, merge.folder)
-    assert sorted(r.id for r in after.read("bank").collect()) == [1, 6, 7, 8]
-    assert sorted((r.id, r.bank_id) for r in after.read("bank_branch").collect()) == [(10, 1), (11, 1), (12, 99)]
-    assert [r.bank_id for r in after.read("bank_metadata").collect()] == [1, 1]
-    assert [(r.payer_id, r.code) for r in after.read("payer_metadata").collect()] == [(3, "c")]
-    assert upkeep.merge_duplicate_parents(after).report.count() == 0
+    store = TableStore.fresh(spark, path)
+    assert sorted(map(tuple, upkeep.merge_duplicate_parents(store).collect())) == [("bank", 5, 1, 1, 2, 0), ("payer", 4, 3, 0, 1, 0)]
+
+    # The store has taken the merged tables over, also for whoever opens it later.
+    for after in (store, TableStore(spark, store.base_dir, store.write_dir)):
+        assert sorted(r.id for r in after.read("bank").collect()) == [1, 6, 7, 8]
+        assert sorted((r.id, r.bank_id) for r in after.read("bank_branch").collect()) == [(10, 1), (11, 1), (12, 99)]
+        assert [r.bank_id for r in after.read("bank_metadata").collect()] == [1, 1]
+        assert [(r.payer_id, r.code) for r in after.read("payer_metadata").collect()] == [(3, "c")]
+    assert upkeep.merge_duplicate_parents(store).count() == 0
+
+
+def test_replaced_tables_include_earlier_batches_and_grow_by_later_ones(spark, base_dir):
+    store = TableStore.fresh(spark, write_tables(spark, base_dir, bank=[(1, "a", 2)], payer=[(1, "p", 2)]))
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, "x", 2) for i in ids], store.schema("bank"))
+
+    def ids(name="bank"):
+        return sorted(r.id for r in TableStore(spark, store.base_dir, store.write_dir).read(name).collect())
+
+    store.append("bank", rows(2))
+    store.replace({"bank": store.read("bank").where("id = 2")})
+    assert ids() == [2] and ids("payer") == [1]
+    store.append("bank", rows(3))
+    assert ids() == [2, 3]
+    # A run that stops before all tables are written changes none.
+    with pytest.raises(RuntimeError):
+        failing = spark.range(1).selectExpr("cast(raise_error('stopped') as long) id", "'x' name", "2L country_id")
+        try:
+            store.replace({"bank": rows(9), "payer": failing})
+        except Exception as error:
+            raise RuntimeError from error
+    assert ids() == [2, 3] and ids("payer") == [1]
+
+
+def test_cleaned_tables_keep_one_of_each(spark, base_dir):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    store = TableStore.fresh(
+        spark,
+        write_tables(
+            spark,
+            base_dir,
+            bank=[(1, "a", 2)],
+            bank_branch=[(10, "Main", 1, "D"), (10, "Main", 1, "D"), (11, "Main", 9, "D")],
+            bank_metadata=[('{"a": 1, "b": 2}', 1, 7), ('{"b":2,"a":1}', 1, 7), ('{"b":2,"a":1}', 1, 7), ("{cut", 1, 7), ("{cut", 1, 7), ("{}", 8, 7)],
+            branch_metadata=[("{}", 10, 7), ("{}", 11, 7)],
+            payer=[(3, "p", 2)],
+            payer_metadata=[(7, 3, "c", None, None, None, "{}"), (7, 3, "c", None, None, None, "{ }"), (7, 3, "c", "x", None, None, "{}")],
+            mto_bank=[("b", early, 1, 101), ("a", early, 1, 101), ("0", late, 1, 101), ("c", late, 1, 102)],
+            mto_payer=[("d", early, 4, 101)],
+        ),
+    )
+    assert sorted(map(tuple, upkeep.clean_stored_tables(store).collect()), key=repr) == [
+        ("bank_branch", 9, None, "orphan", 1),
+        ("bank_metadata", 1, 7, "repeat", 3),
+        ("bank_metadata", 8, 7, "orphan", 1),
+        ("branch_metadata", 11, 7, "orphan", 1),
+        ("mto_bank", 1, 101, "repeat", 2),
+        ("mto_payer", 4, 101, "orphan", 1),
+        ("payer_metadata", 3, 7, "repeat", 1),
+    ]
+    assert sorted(r.id for r in store.read("mto_bank").collect()) == ["a", "c"]
+    assert store.read("bank_branch").count() == 2 and store.read("bank_metadata").count() == 2
+    assert upkeep.clean_stored_tables(store).count() == 0
+
+
+def test_exported_sheets_load_again_without_new_branches(spark, base_dir):
+    sheet = [(1, "LND", "first", "main", "7", None, "Town", None, None, None, ["name", "bank_name", "branch_code", "city", "state"])]
+    path = write_tables(spark, base_dir, country=[(1, "Land", "LND")], bank=[(5, "First", 1)], bank_branch=[], branch_metadata=[], branch_sheet=sheet)
+    store = TableStore.fresh(spark, path)
+    branches.load_branches(store)
+    exported = upkeep.export_branch_sheets(store, f"{store.write_dir}/sheets")
+    assert [tuple(r) for r in exported.collect()] == [("LND", "First", "Main", "7", None, "Town", None, None, None, ["name", "bank_name", "branch_code", "city", "state"])]
+    again = base_dir / "again"
+    again.mkdir()
+    for name in ("country", "bank", "bank_branch", "branch_metadata"):
+        store.read(name).write.parquet(str(again / f"{name}.parquet"))
+    exported.selectExpr("1L as row_no", "*").write.parquet(str(again / "branch_sheet.parquet"))
+    second = TableStore.fresh(spark, str(again))
+    assert branches.load_branches(second).count() == 0 and second.appended("branch_metadata").count() == 0
 
 
 def test_unfinished_batches_are_not_read_and_staged_rows_go(spark, base_dir):
