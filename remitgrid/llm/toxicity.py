@@ -130,14 +130,11 @@ def _without_copies(texts: list[str]) -> np.ndarray:
     return np.unique(smallest, return_index=True)[1]
 
 
-def learn_chain(texts: list[str], toxic: list[bool]) -> ToxicityChain:
-    """Learn from texts with a label each; without toxic texts every token is clean."""
-    single = _without_copies(texts)
-    words = hashed_words(pa.array([texts[i] for i in single], pa.string()), PREFIXES)
-    features, label = _features(words), np.array([toxic[i] for i in single], bool)
+def _evidence(features: np.ndarray, first: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The features, one per word, that occur almost only in toxic documents."""
     # Each document counts a feature once.
-    own = [np.unique(features[a:b]) for a, b in zip(words.first, words.first[1:])]
-    known, index = np.unique(np.concatenate([features[:0, 0], *own]), return_inverse=True)
+    own = [np.unique(features[a:b]) for a, b in zip(first, first[1:])]
+    known, index = np.unique(np.concatenate([features[:0], *own]), return_inverse=True)
     in_toxic = np.bincount(index, np.repeat(label, list(map(len, own))), len(known))
     in_clean = np.bincount(index, minlength=len(known)) - in_toxic
     # How surprising it is, in nats, to find so many toxic ones among a feature's documents.
@@ -148,7 +145,16 @@ def learn_chain(texts: list[str], toxic: list[bool]) -> ToxicityChain:
     rates = in_toxic / max(label.sum(), 1), in_clean / max((~label).sum(), 1)
     share = rates[0] / np.maximum(rates[0] + rates[1], 1e-12)
     often = in_toxic >= MIN_TOXIC_SHARE * label.sum()
-    known = known[often & (share >= MIN_PRECISION) & (surprise >= MIN_SURPRISE)]
+    return known[often & (share >= MIN_PRECISION) & (surprise >= MIN_SURPRISE)]
+
+
+def learn_chain(texts: list[str], toxic: list[bool]) -> ToxicityChain:
+    """Learn from texts with a label each; without toxic texts every token is clean."""
+    single = _without_copies(texts)
+    words = hashed_words(pa.array([texts[i] for i in single], pa.string()), PREFIXES)
+    features, label = _features(words), np.array([toxic[i] for i in single], bool)
+    # One kind of feature after the other: together they would fill the driver's memory.
+    known = np.sort(np.concatenate([_evidence(column, words.first, label) for column in features.T]))
     chain = ToxicityChain(known, np.zeros(len(known)), -8.0, np.zeros((2, 2)))
     if not len(known):
         return chain
