@@ -164,9 +164,23 @@ def test_leaks_with_many_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) + i, 0) for i in range(200)}
 
 
+def test_short_and_long_items_are_found_side_by_side(spark):
+    # Made-up items of one, two, four and 5,000 words; "qu" is an everyday word in these texts.
+    items = ["Zyxwort", "quartz vyx", "four made-up words", made_up_words(300, 5000), "qu"]
+    texts = [made_up_words(400 + i, 300) + " qu " + made_up_words(500 + i, 20) for i in range(30)]
+    for i, held in enumerate(("zyxwort", "Quartz, vyx!", items[2])):
+        texts[i] += f" {held} " + made_up_words(600 + i, 150)
+    texts += ["quartz", "vyx quartz", "made up", "start " + items[3] + " end", " ".join(items[3].split()[1000:4000])]
+    found = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    scores = {(r.doc_id, r.item_id): round(r.score, 1) for r in found}
+    assert scores == {(0, 0): 1, (1, 1): 1, (2, 2): 1, (33, 3): 1, (34, 3): 0.6}
+    # Only the long item has long passages.
+    assert all(len(r.passage) < 200 for r in found if r.item_id < 3)
+
+
 def test_alignment_equals_the_plain_recurrence():
     draw = random.Random(2)
-    pairs = [["".join(draw.choice("ab c") for _ in range(n)) for n in (40, 20)] for _ in range(50)]
+    pairs = [["".join(draw.choice("ab c") for _ in range(draw.choice((0, 1, n, 9 * n)))) for n in (40, 20)] for _ in range(80)]
     got = decontamination.align(*map(pa.array, zip(*pairs)))
     for (passage, item), score in zip(pairs, got):
         a, b = passage.split(), item.split()
