@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from remitgrid.operators.countries import country_by_code, filter_by_country, parse_country_id, resolve_country
 from remitgrid.operators.ids import assign_ids
+from remitgrid.operators.joins import salted_join
 from remitgrid.operators.projection import head_rows, preview_table
 from remitgrid.operators.reconcile import except_distinct, first_per_key, new_rows_only, reconcile_outer
 from remitgrid.sources.tables import TableStore
@@ -121,6 +122,16 @@ def test_salted_join_equals_plain_join(spark):
         assert got == want, how
 
 
+def test_salted_copies_of_a_large_lookup_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(100_000).selectExpr("id AS k", "id % 7 AS v").write.parquet(f"{tmp_path}/lookup")
+    lookup, rows = spark.read.parquet(f"{tmp_path}/lookup"), spark.range(1_000_000).selectExpr("id AS n", "id % 10 AS k")
+    # The lookup alone is small enough for a broadcast, its copies are not.
+    rows.join(lookup, "k").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    salted_join(rows, lookup, ["k"], salt_from=["n"]).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_spread_only_redistributes_few_partition_inputs(spark):
     from remitgrid.operators.partitioning import spread
 
