@@ -121,3 +121,18 @@ def test_unfinished_batches_are_not_read_and_staged_rows_go(spark, base_dir):
 def test_database_reads_are_split_by_a_numeric_id():
     split = {name: jdbc.split_column(schema) for name, schema in schemas.TABLES.items()}
     assert (split["bank"], split["bank_metadata"], split["mto_bank"], split["provider_response"]) == ("id", "bank_id", "bank_id", "response_id")
+
+
+def salted_joins(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Join" in line and "_salt#" in line]
+
+
+def test_drift_does_not_broadcast_copies_of_many_banks(spark, tmp_path, capsys):
+    spark.range(100_000).selectExpr("id", "string(id) AS name", "id % 40 AS country_id").write.parquet(f"{tmp_path}/bank")
+    spark.range(10).selectExpr("id", "string(id) AS name", "id AS bank_id").write.parquet(f"{tmp_path}/branch")
+    bank, branch = spark.read.parquet(f"{tmp_path}/bank"), spark.read.parquet(f"{tmp_path}/branch")
+    resolved = spark.range(1_000_000).selectExpr("id AS row_no", "id % 40 AS country_id", "string(id) AS bank_title", "string(id) AS name_title", "'{}' AS data")
+    documents = branch.selectExpr("id AS branch_id", "7L AS company_id", "'{}' AS data")
+    upkeep.branch_document_drift(resolved, bank, branch, documents).explain()
+    joins = salted_joins(capsys.readouterr().out)
+    assert joins and not any("Broadcast" in line for line in joins)
