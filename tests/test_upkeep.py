@@ -136,3 +136,12 @@ def test_drift_does_not_broadcast_copies_of_many_banks(spark, tmp_path, capsys):
     upkeep.branch_document_drift(resolved, bank, branch, documents).explain()
     joins = salted_joins(capsys.readouterr().out)
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_cleaning_does_not_broadcast_copies_of_many_ids(spark, base_dir, tmp_path, capsys, monkeypatch):
+    spark.range(100_000).selectExpr("id", "string(id) AS name", "id % 40 AS country_id").write.parquet(f"{base_dir}/bank.parquet")
+    store = TableStore(spark, str(base_dir), str(tmp_path / "store"))
+    monkeypatch.setattr(store, "replace", lambda kept, dropped: kept["bank_branch"].explain())
+    upkeep.clean_stored_tables(store)
+    joins = salted_joins(capsys.readouterr().out)
+    assert joins and not any("Broadcast" in line for line in joins)
