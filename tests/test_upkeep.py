@@ -145,3 +145,13 @@ def test_cleaning_does_not_broadcast_copies_of_many_ids(spark, base_dir, tmp_pat
     upkeep.clean_stored_tables(store)
     joins = salted_joins(capsys.readouterr().out)
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_drift_does_not_broadcast_branches_or_documents(spark, tmp_path, capsys):
+    spark.range(100_000).selectExpr("id", "string(id) AS name", "id AS bank_id").write.parquet(f"{tmp_path}/branch")
+    spark.range(100_000).selectExpr("id AS branch_id", "7L AS company_id", "'{}' AS data").write.parquet(f"{tmp_path}/documents")
+    bank = spark.range(10).selectExpr("id", "string(id) AS name", "id AS country_id")
+    resolved = spark.range(1_000_000).selectExpr("id AS row_no", "id % 40 AS country_id", "string(id) AS bank_title", "string(id) AS name_title", "'{}' AS data")
+    upkeep.branch_document_drift(resolved, bank, spark.read.parquet(f"{tmp_path}/branch"), spark.read.parquet(f"{tmp_path}/documents")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
