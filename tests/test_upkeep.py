@@ -155,3 +155,11 @@ def test_drift_does_not_broadcast_branches_or_documents(spark, tmp_path, capsys)
     upkeep.branch_document_drift(resolved, bank, spark.read.parquet(f"{tmp_path}/branch"), spark.read.parquet(f"{tmp_path}/documents")).explain()
     plan = capsys.readouterr().out
     assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
+
+
+def test_cleaning_does_not_broadcast_documents(spark, tmp_path, capsys):
+    spark.range(100_000).selectExpr("'{}' AS data", "id AS bank_id", "7L AS company_id").write.parquet(f"{tmp_path}/documents")
+    for rows in upkeep._repeated_documents(spark.read.parquet(f"{tmp_path}/documents")):
+        rows.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
