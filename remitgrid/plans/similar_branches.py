@@ -29,24 +29,41 @@ def branch_words(bank_branch: DataFrame, branch_metadata: DataFrame) -> DataFram
     return branches.join(addresses, "branch_id").select("bank_id", "branch_id", words.alias("words"))
 
 
+def may_be_alike(min_percent: int) -> Column:
+    """Whether two branches that meet in a word can share ``min_percent`` of their words.
+
+    Of each there are the number of words (``n``), the place of the word among them (``at``,
+    the rarest is 0) and the ``marks``. If it is the first word they share, only words behind
+    it can be shared too; each mark that only one has stands for a word that only one has.
+    """
+    either = F.col("n") + F.col("other_n")
+    behind = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    differ = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))
+    # s shared words are enough if 100 * s >= min_percent * (either - s).
+    return (behind * (100 + min_percent) >= either * min_percent) & ((either - differ) * (100 + min_percent) >= either * 2 * min_percent)
+
+
 def likely_duplicate_branches(store: TableStore, bank_branch: DataFrame, branch_metadata: DataFrame, min_percent: int = 60) -> DataFrame:
     """Pairs of one bank's branches that share ``min_percent`` of the words either has, or more.
 
     Two branches so alike share one of the rarest words of each: of ``n`` words at most the
-    share that may differ, and one more. Only branches that meet in such a word are compared.
+    share that may differ, and one more. Only branches that meet in such a word are compared,
+    and only if their marks leave it open whether they are alike.
     """
     branches = store.stage(branch_words(bank_branch, branch_metadata))
     words = branches.select("bank_id", "branch_id", F.size("words").alias("n"), F.explode("words").alias("word"))
     counts = words.groupBy("bank_id", "word").agg(F.count("*").alias("count"))
-    ranked = words.join(counts, ["bank_id", "word"]).groupBy("bank_id", "branch_id", "n")
-    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("words"))
+    # Words are many, though their files are small, so they are joined by sorting, not broadcast.
+    ranked = words.join(counts.hint("merge"), ["bank_id", "word"]).groupBy("bank_id", "branch_id", "n")
+    # Each word sets one bit of its branch's marks.
+    marks = F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(word), 64) AS int))")).alias("marks")
+    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("words"), marks)
     # At least this many words are shared with any branch that is alike.
     needed = F.ceil(F.col("n") * min_percent / 100).cast("int")
-    rare = ranked.select("bank_id", "branch_id", "n", F.explode(F.slice("words", F.lit(1), F.col("n") - needed + 1)).alias("word"))
-    rare = store.stage(rare.select("bank_id", "branch_id", "n", "word.word"))
-    other = rare.select("bank_id", "word", F.col("branch_id").alias("other_id"), F.col("n").alias("other_n"))
-    close = (F.col("n") * 100 >= F.col("other_n") * min_percent) & (F.col("other_n") * 100 >= F.col("n") * min_percent)
-    pairs = rare.join(other, ["bank_id", "word"]).where((F.col("branch_id") < F.col("other_id")) & close)
+    rarest = F.slice("words", F.lit(1), F.col("n") - needed + 1)
+    rare = store.stage(ranked.select("bank_id", "branch_id", "n", "marks", F.posexplode(rarest).alias("at", "word")).withColumn("word", F.col("word.word")))
+    other = rare.select("bank_id", "word", *[F.col(c).alias(f"other_{c}") for c in ("n", "marks", "at")], F.col("branch_id").alias("other_id"))
+    pairs = rare.join(other.hint("merge"), ["bank_id", "word"]).where((F.col("branch_id") < F.col("other_id")) & may_be_alike(min_percent))
     pairs = pairs.select("bank_id", "branch_id", "other_id").distinct()
     sides = branches.select("branch_id", "words"), branches.select(F.col("branch_id").alias("other_id"), F.col("words").alias("other_words"))
     both = pairs.join(sides[0], "branch_id").join(sides[1], "other_id")

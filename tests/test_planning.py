@@ -70,6 +70,24 @@ def test_likely_duplicates_equal_comparing_all_branches(spark, base_dir):
     assert expected and sorted(map(tuple, rows)) == sorted(expected)
 
 
+def test_few_unlike_branches_are_compared(spark):
+    chance, sets = random.Random(3), []
+    for _ in range(150):
+        sets.append(set(chance.sample(range(60), chance.randint(2, 8))))
+        sets.append(sets[-1] ^ {chance.randrange(60)})
+
+    def side(words: set[int], other: set[int]) -> tuple[int, int, int]:
+        """The number of words, the place of the first shared one, and the marks."""
+        return len(words), sorted(words).index(min(words & other)), sum(1 << w for w in words)
+
+    pairs = [(x, y) for i, x in enumerate(sets) for y in sets[:i] if x & y]
+    rows = spark.createDataFrame([(*side(x, y), *side(y, x)) for x, y in pairs], "n int, at int, marks long, other_n int, other_at int, other_marks long")
+    passed = [r[0] for r in rows.select(similar_branches.may_be_alike(60)).collect()]
+    alike = [100 * len(x & y) >= 60 * len(x | y) for x, y in pairs]
+    # With a bit for every word, the marks decide alone.
+    assert any(alike) and passed == alike
+
+
 def test_column_rules_equal_counting_each_rule(spark):
     chance, names = random.Random(1), ["b", "a", "c", "d"]
     rows = [tuple(chance.choice([None, "x", "y", "z"]) for _ in range(3)) + (None,) for _ in range(200)]
