@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from remitgrid.jobs import responses, stored
 from remitgrid.operators.joins import salted_join
-from remitgrid.plans import reports
+from remitgrid.plans import payers, reports
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -124,3 +124,17 @@ def test_shortened_names_are_not_broadcast(spark, capsys):
     reports.suggest_unknown_banks(sheet, country, bank).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "short#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_contact_drift_keeps_repeats_without_copying_stored_rows(spark, capsys):
+    # The payees are made up for the test.
+    item = {"PayeeName": "x", "PayeeCode": "A", "AddressLine1": "1 New Street", "Phone1": "07"}
+    bodies = [json.dumps({"PayerList": [item, item, {**item, "PayeeCode": None}]}), json.dumps({"PayerList": [item, {**item, "AddressLine1": "1 Old Street"}]})]
+    feed = spark.createDataFrame([(i, "payerlist", "QJP", 200, b) for i, b in enumerate(bodies)], "response_id long, endpoint string, country_code string, status int, body string")
+    feed = feed.withColumn("fetched_at", F.current_timestamp())
+    stored = spark.createDataFrame([(1, 7, "A", "1 Old Street", None), (2, 7, None, "x", "y")], "payer_id long, company_id long, code string, address string, phone_number string")
+    found = payers.payer_contact_drift(stored, feed)
+    counts = Counter((r.payer_id, r.field, r.stored, r.feed) for r in found.collect())
+    assert counts == {(1, "address", "1 Old Street", "1 New Street"): 3, (1, "phone_number", None, "07"): 4}
+    found.explain()
+    assert "_salt" not in capsys.readouterr().out
