@@ -7,8 +7,9 @@ similarity is high enough. Linked texts, and what they are linked to in turn, fo
 
 Where many texts meet, they are not all compared with each other: one leads, and the others
 are compared with it. A text from which many were edited shares more bands with them than
-they share among themselves, so the text with the most company leads. Members of another
-class than their leader's meet again in smaller groups, those that share a second band.
+they share among themselves, so the text with the most company leads. Most then are of one
+class. Where several classes still meet, each text is compared with all of the other classes,
+block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ FEW = 6
 # The leader of more texts than this is copied, so that they spread over tasks.
 MANY = 64
 LEADER_COPIES = 16
+# Classes that meet are compared in blocks of about so many texts, and bytes of text.
+BLOCK_TEXTS = 512
+BLOCK_BYTES = 2 << 20
+# Shingles looked at together when two blocks are compared.
+BLOCK_SHINGLES = 4096
 
 # Shingles in this share of the documents or more have a weight of their own; rarer ones
 # share that of the limit. So the weights kept are few, however large the corpus is.
@@ -291,34 +297,95 @@ def _links(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, min_simi
     return staged(_similar(both.select("left", "right", "left_text", "right_text"), weights, min_similarity), "similar")
 
 
-def _roots(members: DataFrame, nodes: DataFrame, texts: DataFrame, weights: ShingleWeights, min_similarity: float, every_pair: bool) -> DataFrame:
+def _shared_weight(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, weights: ShingleWeights, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What each text of ``left`` shares with each of ``right``: the weight of common shingles.
+
+    A shingle counts as often as the text with fewer of it has it. So each number of times that
+    it occurs is a step, with the weight by which it exceeds the step before, and texts share
+    all steps that both reach.
+    """
+    order = np.lexsort((counts, hashes))
+    owner, hashes, counts = owner[order], hashes[order], counts[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    starts = np.flatnonzero(new | np.append(True, counts[1:] != counts[:-1])[: len(hashes)])
+    step = np.searchsorted(starts, np.arange(len(hashes)), "right") - 1
+    lowest = step[np.flatnonzero(new)][np.cumsum(new) - 1]
+    height = counts[starts] - np.where(new[starts], 0, np.append(0, counts[starts][:-1])[: len(starts)])
+    weight = height * weights.of(hashes[starts]).astype(np.float64)
+    reached = step - lowest + 1
+    text = np.repeat(owner, reached)
+    step = np.arange(len(text)) - np.repeat(np.cumsum(reached) - reached - lowest, reached)
+    # Only steps on both sides matter.
+    sides = [np.bincount(step[side[text]], minlength=len(starts)) > 0 for side in (left, right)]
+    both = sides[0] & sides[1]
+    text, step, weight = text[both[step]], (np.cumsum(both) - 1)[step[both[step]]], weight[both]
+    order = np.argsort(step, kind="stable")
+    text, step = text[order], step[order]
+    shared = np.zeros((left.sum(), right.sum()))
+    for first in range(0, len(weight), BLOCK_SHINGLES):
+        a, b = np.searchsorted(step, [first, first + BLOCK_SHINGLES])
+        some = weight[first : first + BLOCK_SHINGLES]
+        has = np.zeros((len(left), len(some)))
+        has[text[a:b], step[a:b] - first] = 1
+        shared += (has[left] * some) @ has[right].T
+    return shared
+
+
+def _class_links(members: DataFrame, roots: DataFrame, texts: DataFrame, weights: ShingleWeights, min_similarity: float) -> DataFrame:
+    """Links ``low, high`` between classes of ``roots`` that have similar texts in one band.
+
+    In each group (``band``, ``key``) the texts outside its largest class are compared with all
+    others of another class. Both sides are cut into blocks, and each pair of blocks is a task
+    of its own, so the memory needed does not depend on the size of a group.
+    """
+    group = ["band", "key"]
+    placed = members.select(*group, "node").join(roots, "node", "left").select(*group, "node", F.coalesce("root", "node").alias("class"))
+    sizes = placed.groupBy(*group, "class").agg(F.count("*").alias("n"))
+    groups = sizes.groupBy(*group).agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    # Smaller groups have been compared pair by pair.
+    mixed = placed.join(groups.where((F.col("n") > FEW) & (F.col("most") < F.col("n"))).select(*group, "largest"), group)
+    mixed = mixed.join(texts.select("node", F.octet_length("text").alias("bytes")), "node").withColumn("rest", F.col("class") != F.col("largest"))
+    mixed = staged(mixed.drop("largest"), "mixed-groups")
+
+    def blocks(rest: Column) -> Column:
+        share = F.greatest(F.count_if(rest) / BLOCK_TEXTS, F.sum(F.when(rest, F.col("bytes"))) / BLOCK_BYTES)
+        return F.ceil(share).cast("int")
+
+    cut = mixed.groupBy(*group).agg(blocks(F.col("rest")).alias("others"), blocks(~F.col("rest")).alias("own"))
+    number = F.xxhash64("node", "key")
+    # Blocks of the largest class come last, and are not compared among themselves.
+    block = F.when(F.col("rest"), F.pmod(number, "others")).otherwise(F.col("others") + F.pmod(number, "own")).cast("int")
+    partners = F.sequence(F.lit(0), F.col("others") + F.when(F.col("rest"), F.col("own")).otherwise(0) - 1)
+    met = mixed.join(cut, group).select(*group, "node", "class", block.alias("block"), F.explode(partners).alias("partner"))
+    met = met.withColumns({"one": F.least("block", "partner"), "other": F.greatest("block", "partner")}).drop("partner")
+
+    def compare(table: pa.Table) -> pa.Table:
+        block, classes = table.column("block").to_numpy(), table.column("class").to_numpy()
+        left, right = block == block.min(), block == table.column("other")[0].as_py()
+        owner, hashes, counts, _ = _term_counts(pa.array(table.column("text").to_pylist(), pa.string()))
+        total = np.bincount(owner, weights.of(hashes).astype(np.float64) * counts, len(block))
+        shared = _shared_weight(owner, hashes, counts, weights, left, right)
+        similar = shared >= min_similarity * np.maximum(total[left][:, None] + total[right] - shared, 1e-9)
+        one, other = np.nonzero(similar & (classes[left][:, None] != classes[right]))
+        ends = np.sort(np.stack([classes[left][one], classes[right][other]]), axis=0)
+        low, high = np.unique(ends, axis=1)
+        return pa.table({"low": low, "high": high})
+
+    pairs = met.join(texts, "node").select(*group, "one", "other", "block", "class", "text")
+    return staged(pairs.groupBy(*group, "one", "other").applyInArrow(compare, "low bigint, high bigint").distinct(), "similar")
+
+
+def _roots(members: DataFrame, texts: DataFrame, weights: ShingleWeights, min_similarity: float, every_pair: bool) -> DataFrame:
     """The ``root`` of each ``node`` that is linked, directly or not, to another one.
 
-    ``members`` says which nodes meet in which ``band`` and ``key``, and their ``company``;
-    ``nodes`` has all ``bands`` of each.
+    ``members`` says which nodes meet in which ``band`` and ``key``, and their ``company``.
     """
     if every_pair:
         other = members.select("band", "key", F.col("node").alias("right"))
         pairs = members.join(other, ["band", "key"]).where("node < right").select(F.col("node").alias("left"), "right").distinct()
         return connected(_links(pairs.withColumn("n", F.lit(0)), texts, weights, min_similarity))
     roots = connected(_links(staged(_leads(members), "pairs"), texts, weights, min_similarity))
-    for step in range(1, BANDS):
-        placed = members.join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
-        groups = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
-        mixed = placed.join(groups.where((F.col("n") > FEW) & (F.col("least") != F.col("most"))).select("band", "key"), ["band", "key"])
-        # Classes only grow, so a group that is of one class now needs no further look.
-        mixed = staged(mixed, "members")
-        members = mixed.drop("class")
-        # Who shares a second band too, and is not of one class yet, meets again.
-        closer = mixed.join(nodes.select("node", "bands"), "node").withColumn("key", F.xxhash64("key", F.get("bands", F.pmod(F.col("band") + step, F.lit(BANDS)))))
-        # One member stands for its class; which one does not matter much, but that it has company.
-        fewer = closer.groupBy("band", "key", "class").agg(F.max_by("node", F.struct("company", "node")).alias("node"), F.max("company").alias("company"))
-        pairs = staged(_leads(fewer), "pairs")
-        found = _links(pairs, texts, weights, min_similarity)
-        if found.isEmpty():
-            return roots
-        roots = merged(roots, found)
-    return roots
+    return merged(roots, _class_links(members, roots, texts, weights, min_similarity))
 
 
 def text_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, every_pair: bool = False) -> DataFrame:
@@ -326,9 +393,8 @@ def text_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, every_
 
     ``mark`` is the hash of the text. Rows are of one ``class`` if their texts have the same
     words, or are linked by texts that are similar enough; ``class_id`` is its smallest id.
-    With ``every_pair`` all texts that share a band are compared, at a cost that grows with
-    the square of how many do. Without it a link can be missed where many texts share a band
-    and neither resembles the others' leaders.
+    The classes are those of comparing all texts that share a band. ``every_pair`` does just
+    that, one pair at a time; without it, texts already in one class are not compared again.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     weights = shingle_weights(docs)
@@ -344,7 +410,7 @@ def text_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, every_
     members = staged(members.drop("n").join(company, "node"), "members")
     wanted = nodes.join(company, "node", "left_semi").select("node", "first.*")
     texts = staged(docs.join(wanted, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"]).select("node", "text"), "compared-texts")
-    roots = _roots(members, nodes, texts, weights, min_similarity, every_pair)
+    roots = _roots(members, texts, weights, min_similarity, every_pair)
     classes = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class"), F.col("first.doc_id").alias("least"))
     smallest = classes.groupBy("class").agg(F.min("least").alias("class_id"))
     classes = classes.join(smallest, "class").select("digest", "class", "class_id")

@@ -86,6 +86,29 @@ def test_a_group_without_an_original_is_found_as_by_comparing_every_pair(spark):
     assert sum(r.class_id == 0 for r in classes[0]) >= 57
 
 
+def test_no_link_is_lost_where_many_texts_meet(spark, monkeypatch):
+    # Made-up pairs from one base: some 0.81 like each other, 0.78 like all others, which
+    # they mostly meet with. Small blocks make such a group span several.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 32)
+    base, draw, texts = made_up_words(43, 324).split(), random.Random(12), []
+    for i in range(200):
+        place = draw.randrange(10, 310)
+        texts.append(" ".join([*base[:place], f"own{i}", *base[place + 1 : -1], f"pair{i // 2}"]))
+    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).where("doc_id is not null").collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_shared_weight_counts_repeated_shingles(spark):
+    draw = np.random.default_rng(3)
+    counts = draw.integers(0, 4, (30, 50))
+    weights = near_duplicates.ShingleWeights(np.arange(10, dtype=np.uint64), np.linspace(1, 2, 10, dtype=np.float32), 3.0)
+    owner, hashes = np.nonzero(counts)
+    left, right = np.arange(30) < 12, np.arange(30) >= 12
+    got = near_duplicates._shared_weight(owner, hashes.astype(np.uint64), counts[owner, hashes], weights, left, right)
+    expected = (np.minimum(counts[left][:, None], counts[right]) * weights.of(np.arange(50, dtype=np.uint64))).sum(2)
+    assert np.allclose(got, expected)
+
+
 def test_weights_follow_document_frequencies(spark):
     common, draw = [made_up_words(i, 5) for i in range(40)], random.Random(10)
     texts = [None, ""] + [" . ".join([made_up_words(100 + i, 30), *[c for k, c in enumerate(common) if draw.random() < k / 40]] * 2) for i in range(300)]
