@@ -86,16 +86,25 @@ def test_a_group_without_an_original_is_found_as_by_comparing_every_pair(spark):
     assert sum(r.class_id == 0 for r in classes[0]) >= 57
 
 
-def test_no_link_is_lost_where_many_texts_meet(spark, monkeypatch):
-    # Made-up pairs from one base: some 0.81 like each other, 0.78 like all others, which
-    # they mostly meet with. Small blocks make such a group span several.
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 32)
+def _related_pairs() -> list[str]:
+    """Made-up pairs from one base: some 0.81 like each other, 0.78 like all others."""
     base, draw, texts = made_up_words(43, 324).split(), random.Random(12), []
     for i in range(200):
         place = draw.randrange(10, 310)
         texts.append(" ".join([*base[:place], f"own{i}", *base[place + 1 : -1], f"pair{i // 2}"]))
-    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).where("doc_id is not null").collect()
-    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+    return texts
+
+
+def test_no_link_is_lost_where_many_texts_meet(spark, monkeypatch):
+    # Small blocks make a group span several.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 32)
+    rows = near_duplicates.near_duplicate_classes(frame(spark, _related_pairs())).where("doc_id is not null").collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(200)}
+
+
+def test_one_of_each_pair_stays_where_many_texts_meet(spark):
+    docs = spark.createDataFrame(list(enumerate(_related_pairs())), "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.one_of_each(spark, docs, "").collect()) == list(range(0, 200, 2))
 
 
 def test_shared_weight_counts_repeated_shingles(spark):
