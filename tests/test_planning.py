@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from conftest import write_tables
 from remitgrid.jobs import planning
 from remitgrid.plans import similar_branches
-from remitgrid.plans.column_rules import column_rules
+from remitgrid.plans.column_rules import _gathered, column_rules
 from remitgrid.sources.tables import TableStore
 
 
@@ -101,3 +103,21 @@ def test_column_rules_equal_counting_each_rule(spark):
                 groups[tuple(value[c] for c in lhs)][value[rhs]] += 1
         sizes = [(sum(g.values()), max(g.values())) for g in groups.values()]
         assert counts == (sum(n for n, _ in sizes), sum(n for n, _ in sizes if n > 1), sum(n - most for n, most in sizes))
+
+
+def test_column_rules_hold_where_equal_rows_are_counted_first(spark, monkeypatch):
+    chance, names = random.Random(2), ["a", "b", "c", "d"]
+    rows = [tuple(chance.choice([None, *range(n)]) for n in (2, 3, 20, 500)) for _ in range(600)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    usual = {(tuple(r.lhs), r.rhs): r[2:] for r in column_rules(table, names).collect()}
+    for common in (0, 50):
+        monkeypatch.setattr("remitgrid.plans.column_rules.COMMON", common)
+        assert {(tuple(r.lhs), r.rhs): r[2:] for r in column_rules(table, names).collect()} == usual
+
+
+def test_column_rules_send_a_row_once_per_column(spark):
+    """Sending it once per set of columns takes 120 times the rows for nine columns."""
+    names = list("abcdefghi")
+    table = spark.range(50).select(*[F.col("id").alias(c) for c in names])
+    values = table.select(*[F.xxhash64(c).alias(c) for c in names])
+    assert _gathered(values, dict.fromkeys(names, 1)).count() == 50 * len(names)
